@@ -6,7 +6,6 @@ Python on the encode path. The UDF bodies are built inside factory functions so
 to executors by value and do not need this package installed there.
 """
 
-from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,15 +53,12 @@ def _make_decoder():
 
     import pyarrow as pa
 
-    little = struct.Struct("<Idd")
-    big = struct.Struct(">Idd")
-
     def decode(wkb: pa.Array) -> pa.Array:
         xs, ys = [], []
         for raw in wkb.to_pylist():
             point = None
             if raw is not None and len(raw) == 21 and raw[0] in (0, 1):
-                kind, x, y = (little if raw[0] == 1 else big).unpack_from(raw, 1)
+                kind, x, y = struct.unpack_from("<Idd" if raw[0] == 1 else ">Idd", raw, 1)
                 if kind == 1:
                     point = (x, y)
             xs.append(None if point is None else point[0])
@@ -74,7 +70,7 @@ def _make_decoder():
     return decode
 
 
-def wkb_point(x: Column | str, y: Column | str, srid: int = LV95_SRID) -> Column:
+def wkb_point(x, y, srid: int = LV95_SRID) -> Column:
     """21-byte little-endian WKB point from x and y, null when either is null or NaN.
 
     Coordinates are used as given (no reprojection); the CRS is recorded in column metadata.
@@ -85,7 +81,7 @@ def wkb_point(x: Column | str, y: Column | str, srid: int = LV95_SRID) -> Column
     return encode(xc.cast("double"), yc.cast("double"))
 
 
-def wkb_point_xy(wkb: Column | str) -> Column:
+def wkb_point_xy(wkb) -> Column:
     """Decode a WKB 2-D point (either byte order) into ``struct<x double, y double>``.
 
     Null, truncated or non-point geometries give a struct of nulls.

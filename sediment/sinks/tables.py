@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sediment.workspace import ensure_checkpoint_dir
+
 log = logging.getLogger("sediment.tables")
 
 # Widenings that never lose a value: source type -> target types it may be written into.
@@ -156,4 +158,26 @@ def materialise(df: DataFrame) -> DataFrame:
     Used before writing a table from a plan that reads the same table (merges), and to bound
     the lineage of iterative jobs.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def overwrite_partitions(df: DataFrame, name: str, partition_by: Sequence[str]) -> int:
+    """Replace only the partitions present in ``df``; create the table if missing.
+
+    Used by merges: a batch rewrites the partitions it touches and leaves the rest of the table
+    as it was. Each partition is replaced when the write job commits.
+    """
+    spark = df.sparkSession
+    if not table_exists(spark, name):
+        return replace_table(df, name, partition_by)
+    aligned = align_to_schema(df, spark.table(name).schema)
+    aligned, obs = _observed(aligned.hint("rebalance", *partition_by), f"merge:{name}")
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode_key, "static")
+    spark.conf.set(mode_key, "dynamic")
+    try:
+        aligned.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(mode_key, previous)
+    return _log_write(name, aligned, obs)
