@@ -243,8 +243,13 @@ def forecast_daily_point_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listed_codes(spark: SparkSession, data_dir: str) -> list[str]:
-    """Parameter codes in list order (the parameter list is a small, fixed-size table)."""
-    return [r[0] for r in parameters(spark, data_dir).select("parameter_code").collect()]
+    """Parameter codes in list order: the order they were added (``listed_since``), then code.
+
+    The parameter list is a small table of fixed size, so its codes may travel to the driver to
+    name the pivot columns; physical row order is never relied on.
+    """
+    ordered = parameters(spark, data_dir).orderBy("listed_since", "parameter_code")
+    return [r[0] for r in ordered.select("parameter_code").collect()]
 
 
 def forecast_parameter_wide(spark: SparkSession, data_dir: str) -> DataFrame:
