@@ -307,3 +307,21 @@ def forecast_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_layer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.layer_reconcile(forecast_rows(spark, data_dir), parameters(spark, data_dir),
                               catalogue(spark, data_dir))
+
+
+# ---------------------------------------------------------------- parameter list
+
+def load_parameter_list(ws: Workspace, landed: str) -> int:
+    """Read the landed ``;``-separated Latin-1 parameter list, inferring column types from the
+    text, into ``bronze_parameters`` with lineage (kept schema, or created)."""
+    raw = read_csv(ws.spark, landed, sep=";", encoding="ISO-8859-1")
+    return overwrite_table(with_lineage(raw), ws.table("bronze_parameters"))
+
+
+def parameter_list_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the parameter list as CSV and load it into ``bronze_parameters``."""
+    ws = Workspace.create(spark, "forecast")
+    landed = ws.raw("parameters")
+    land_csv(parameters(spark, data_dir), landed, sep=";", encoding="ISO-8859-1")
+    load_parameter_list(ws, landed)
+    return read_table(spark, ws.table("bronze_parameters"))

@@ -8,6 +8,7 @@ Instants are written with their offset and microseconds so they read back unchan
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping
 from urllib.parse import unquote
 
@@ -73,24 +74,29 @@ def land_csv_files(df: DataFrame, root: str, file_column: str, sep: str = ",",
      .option("nullValue", "").option("emptyValue", '""').csv(staging))
     stage_path = jvm.org.apache.hadoop.fs.Path(staging)
     fs = stage_path.getFileSystem(conf)
-    landed = 0
-    for status in fs.listStatus(stage_path):
+    target_root = root.rstrip("/")
+
+    def move(status) -> int:
+        # One landed file: the single part file of its staging folder, renamed into place.
         name = status.getPath().getName()
         if not status.isDirectory() or not name.startswith(f"{key}="):
-            continue
+            return 0
         relative = unquote(name[len(key) + 1:])
         if relative.startswith("/") or ".." in relative.split("/"):
             raise ValueError(f"refusing to land outside the raw zone: {relative!r}")
-        parts = [s for s in fs.listStatus(status.getPath()) if s.getPath().getName().endswith(".csv")]
+        parts = [s for s in fs.listStatus(status.getPath())
+                 if s.getPath().getName().endswith(".csv")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file for {relative!r}, found {len(parts)}")
-        target = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{relative}")
-        if fs.exists(target):
-            raise FileExistsError(f"{target} already landed")
+        target = jvm.org.apache.hadoop.fs.Path(f"{target_root}/{relative}")
         fs.mkdirs(target.getParent())
         if not fs.rename(parts[0].getPath(), target):
-            raise RuntimeError(f"could not move landed file to {target}")
-        landed += 1
+            raise FileExistsError(f"could not land {target}: it exists or cannot be written")
+        return 1
+
+    # Renames are metadata operations; a few driver threads overlap their round trips.
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        landed = sum(pool.map(move, list(fs.listStatus(stage_path))))
     fs.delete(stage_path, True)
     return landed
 
