@@ -12,6 +12,7 @@ plan, so logging a row count costs no second pass over the data.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -153,13 +154,17 @@ def append_table(df: DataFrame, name: str) -> int:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's shared checkpoint folder.
+    """Cut lineage by writing ``df`` as a Parquet staging table in the session's shared folder
+    (``spark.checkpoint.dir``) and reading it back.
 
     Used before writing a table from a plan that reads the same table (merges), and to bound
-    the lineage of iterative jobs.
+    the lineage of iterative jobs. A lost executor after this point recomputes nothing before
+    it: the staged files are on shared storage.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/staged/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, name: str, partition_by: Sequence[str]) -> int:

@@ -13,20 +13,33 @@ from sediment.functions.temporal import parse_compact_minute
 from sediment.operators.joins import semi_join_small
 from sediment.sources.csv import read_csv
 
-_FILE_NAME = r"\.([0-9]{12})\.([^/.]+)\.csv$"
+_STAMP = r"^[0-9]{12}$"
+
+
+def _base_name(file_name: Column) -> Column:
+    # The name after the last '/', e.g. 'fcpt01.lcsx.202601011000.tair2m_h1.csv'.
+    return F.substring_index(file_name, "/", -1)
 
 
 def parameter_code_of(file_name: Column | str) -> Column:
-    """The parameter code between the run stamp and ``.csv``; null when the name does not fit."""
+    """The parameter code between the run stamp and ``.csv``; null when the name does not fit.
+
+    Parsed with plain string splitting (no regular expression), once per row.
+    """
     c = F.col(file_name) if isinstance(file_name, str) else file_name
-    code = F.regexp_extract(c, _FILE_NAME, 2)
-    return F.when(code != "", code)
+    base = _base_name(c)
+    code = F.substring_index(F.substring_index(base, ".", -2), ".", 1)
+    stamp = F.substring_index(F.substring_index(base, ".", -3), ".", 1)
+    fits = base.endswith(".csv") & stamp.rlike(_STAMP) & (code != "") & ~code.contains("/")
+    return F.when(fits, code)
 
 
 def run_time_of(file_name: Column | str) -> Column:
     """The 12-digit run stamp of the file name as a zone-less minute."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
-    return parse_compact_minute(F.regexp_extract(c, _FILE_NAME, 1))
+    base = _base_name(c)
+    stamp = F.substring_index(F.substring_index(base, ".", -3), ".", 1)
+    return F.when(base.endswith(".csv"), parse_compact_minute(stamp))
 
 
 def tag_forecast_rows(df: DataFrame, file_column: str = "file_name") -> DataFrame:

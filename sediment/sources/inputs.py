@@ -11,6 +11,16 @@ INPUT_TABLES = (
 )
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one input table; filters and column selections are pushed into the Parquet scan."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Scan one input table; filters and column selections are pushed into the Parquet scan.
+
+    A large table already splits into many more scan tasks than there are cores. A small file
+    may split into fewer (one task per row group); with ``spread`` such a scan is redistributed
+    over all cores, so per-row parsing does not run on a couple of threads.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
