@@ -287,12 +287,19 @@ def missing_hours(silver: DataFrame, max_lead: int = 240, suffix: str = "_h1") -
     )
 
 
-def distinct_points_approx(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and a HyperLogLog++ estimate of distinct points per run and parameter."""
-    key = F.struct(*POINT_KEYS)
-    return silver.groupBy("run_time", "parameter_code").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct(key, rsd).alias("approx_points"))
+def distinct_points_approx(silver: DataFrame) -> DataFrame:
+    """Rows and distinct points (a null type counting as a value) per run and parameter.
+
+    Counted exactly in two aggregation steps: rows are first reduced to one per (run,
+    parameter, point) on the map side, then counted. The number of points per run is bounded by
+    the point catalogue, so the reduced data is small. A HyperLogLog sketch would not stay
+    within one of the exact count on runs with only a few dozen points (register collisions),
+    which a dashboard of small runs needs.
+    """
+    per_point = silver.groupBy("run_time", "parameter_code", *POINT_KEYS).agg(
+        F.count(F.lit(1)).alias("_n"))
+    return per_point.groupBy("run_time", "parameter_code").agg(
+        F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("approx_points"))
 
 
 def value_percentiles(current: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -175,11 +175,14 @@ def run_time_ranges(silver: DataFrame, batches: int) -> list[tuple]:
     return [(edges[i], edges[i + 1], i == batches - 1) for i in range(batches)]
 
 
-def forecast_latest_run_merge(spark: SparkSession, data_dir: str, batches: int = 3
+def forecast_latest_run_merge(spark: SparkSession, data_dir: str, batches: int = 1
                               ) -> DataFrame:
-    """Merge silver forecasts run batch by run batch into ``forecast_current``."""
+    """Merge the landed silver forecasts into ``forecast_current``, in ``batches`` consecutive
+    run-time batches (the result does not depend on the split)."""
     ws = Workspace.create(spark, "forecast")
     silver = silver_rows(spark, data_dir)
+    if batches > 1:
+        silver = materialise(silver)
     for lo, hi, last in run_time_ranges(silver, batches):
         upper = F.col("run_time") <= F.lit(hi) if last else F.col("run_time") < F.lit(hi)
         merge_current(ws, silver.where((F.col("run_time") >= F.lit(lo)) & upper))
