@@ -67,15 +67,18 @@ def landing_windows(rows: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     """Rows and files landing per hour and parameter code, in tumbling event-time windows.
 
     A row with a null ``file_name`` is punctuation: it only moves event time forward (closing
-    the last windows of a finished stream) and is not counted.
+    the last windows of a finished stream). It is counted by no group: rows are counted by
+    ``file_name`` and groups without any are dropped after the aggregation (a filter before it
+    would be pushed below the watermark and hide the punctuation from it).
     """
-    timed = rows.withWatermark("landed_at", lateness).where(F.col("file_name").isNotNull())
-    return (timed.groupBy(F.window("landed_at", "1 hour"),
-                          parameter_code_of("file_name").alias("parameter_code"))
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.size(F.collect_set("file_name")).cast("long").alias("files"))
-            .select(F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"), "parameter_code", "rows", "files"))
+    timed = rows.withWatermark("landed_at", lateness)
+    counts = (timed.groupBy(F.window("landed_at", "1 hour"),
+                            parameter_code_of("file_name").alias("parameter_code"))
+              .agg(F.count("file_name").alias("rows"),
+                   F.size(F.collect_set("file_name")).cast("long").alias("files")))
+    return counts.where(F.col("rows") > 0).select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "parameter_code", "rows", "files")
 
 
 def start_landing_windows(ws: Workspace, rows: DataFrame, lateness: str = "10 minutes",
