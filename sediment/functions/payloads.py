@@ -22,15 +22,26 @@ def order_entries(payload: Column | str) -> Column:
     are all numbers (truncated, an array, a string or null value, a nested object).
     """
     parsed = F.from_json(_col(payload), ORDER_MAP_TYPE)
-    keys = F.map_keys(parsed)
-    n = F.size(keys)
-    entries = F.map_entries(parsed)
-    # Entry i (0-based) is kept when it is the last occurrence of its key.
-    last_only = F.filter(
-        entries, lambda e, i: (n - F.array_position(F.reverse(keys), e["key"])) == i
-    )
+    # Number the entries, sort by key and then by position from the last, and keep the first
+    # entry of each key: its last value. Sorting keeps this O(n log n) for long objects.
+    numbered = F.transform(F.map_entries(parsed), lambda e, i: F.struct(
+        e["key"].alias("key"), e["value"].alias("value"), i.alias("pos")))
+    ordered = F.array_sort(numbered, lambda a, b: F.when(a["key"] < b["key"], -1)
+                           .when(a["key"] > b["key"], 1)
+                           .otherwise(b["pos"] - a["pos"]))
+    # Pair each entry with its predecessor (the first with itself); array arguments are
+    # evaluated once per row, never inside the per-element lambdas.
+    previous = F.slice(F.concat(F.array(F.try_element_at(ordered, F.lit(1))), ordered),
+                       1, F.size(ordered))
+    pairs = F.zip_with(ordered, previous, lambda cur, prev: F.struct(
+        cur.alias("cur"), prev["key"].alias("prev_key")))
+    last_only = F.transform(
+        F.filter(pairs, lambda p, i: (i == 0) | (p["prev_key"] != p["cur"]["key"])),
+        lambda p: p["cur"])
     has_null = F.exists(F.map_values(parsed), lambda v: v.isNull())
-    return F.when(parsed.isNotNull() & ~has_null, last_only)
+    entries = F.transform(last_only, lambda e: F.struct(e["key"].alias("key"),
+                                                          e["value"].alias("value")))
+    return F.when(parsed.isNotNull() & ~has_null, entries)
 
 
 def entries_total(entries: Column) -> Column:

@@ -19,7 +19,12 @@ from sediment.operators.cleaning import with_lineage
 from sediment.operators.orders import order_totals
 from sediment.operators.runs import completion_events
 from sediment.sinks.outbox import append_events
-from sediment.sinks.tables import materialise, overwrite_table, read_table, replace_table
+from sediment.sinks.tables import (
+    materialise,
+    overwrite_partitions,
+    read_table,
+    replace_table,
+)
 from sediment.sources.csv import land_csv, land_csv_files, read_csv
 from sediment.sources.inputs import read_input
 from sediment.workspace import Workspace
@@ -203,23 +208,32 @@ def landing_ranges(rows: DataFrame, batches: int) -> list[tuple]:
     return list(zip(edges[:-1], edges[1:]))
 
 
-def upsert_dimension(ws: Workspace, batch_silver: DataFrame) -> int:
+DIMENSION_BUCKETS = 64
+
+
+def upsert_dimension(ws: Workspace, batch_silver: DataFrame, buckets: int = DIMENSION_BUCKETS
+                     ) -> int:
     """Merge a batch of silver customers into ``customer_dim``.
 
-    Rows that landed at or before the dimension's latest landing are skipped, so re-running a
-    batch changes nothing. The new table is checkpointed before it replaces the old one, because
-    a table cannot be overwritten from a plan that reads it.
+    The dimension is partitioned by a hash bucket of the id; a batch reads and rewrites only
+    the buckets of the ids it carries. Rows that landed at or before the dimension's latest
+    landing are skipped, so re-running a batch changes nothing. Merged buckets are staged
+    before they replace the old ones, because a table cannot be overwritten from a plan that
+    reads it.
     """
     spark = ws.spark
     name = ws.table("customer_dim")
-    if spark.catalog.tableExists(name):
-        current = read_table(spark, name)
-        merged_through = current.agg(F.max("landed_at")).first()[0]
-        fresh = C.unmerged_rows(batch_silver, merged_through)
-        merged = materialise(C.merge_dimension(current, fresh))
-    else:
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+    if not spark.catalog.tableExists(name):
         merged = C.merge_dimension(None, batch_silver)
-    return overwrite_table(merged, name)
+        return replace_table(merged.withColumn("_bucket", bucket), name, ["_bucket"])
+    current = read_table(spark, name)
+    merged_through = current.agg(F.max("landed_at")).first()[0]
+    fresh = C.unmerged_rows(batch_silver, merged_through).withColumn("_bucket", bucket)
+    touched = current.join(fresh.select("_bucket").distinct(), "_bucket", "left_semi")
+    merged = C.merge_dimension(touched.drop("_bucket"), fresh.drop("_bucket"))
+    return overwrite_partitions(materialise(merged.withColumn("_bucket", bucket)), name,
+                                ["_bucket"])
 
 
 def customer_dimension_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:

@@ -8,6 +8,7 @@ columns each job needs.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ from sediment.workspace import Workspace
 
 log = logging.getLogger("sediment.forecasts")
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 GOLD_COLUMNS = ("point_id", "point_type_id", "value", "landed_at", "parameter_code", "run_time",
                 "date", "station_abbr", "postal_code", "point_name", "point_height_masl",
                 "point_coordinates_lv95_east", "point_coordinates_lv95_north", "geometry")
@@ -154,13 +157,13 @@ def merge_current(ws: Workspace, batch_silver: DataFrame, table: str = "forecast
     spark = ws.spark
     name = ws.table(table)
     fresh = FC.latest_per_key(batch_silver)
-    if spark.catalog.tableExists(name):
-        days = fresh.select(F.to_date("date").alias("valid_day")).distinct()
-        touched = read_table(spark, name).join(days, "valid_day", "left_semi")
-        merged = FC.merge_latest(touched, fresh)
-    else:
-        merged = fresh
-    merged = materialise(merged.withColumn("valid_day", F.to_date("date")))
+    if not spark.catalog.tableExists(name):
+        return replace_table(fresh.withColumn("valid_day", F.to_date("date")), name,
+                             ["valid_day"])
+    days = fresh.select(F.to_date("date").alias("valid_day")).distinct()
+    touched = read_table(spark, name).join(days, "valid_day", "left_semi")
+    # The merged days are staged first: a table cannot be overwritten from a plan reading it.
+    merged = materialise(FC.merge_latest(touched, fresh).withColumn("valid_day", F.to_date("date")))
     return overwrite_partitions(merged, name, ["valid_day"])
 
 
@@ -219,8 +222,11 @@ def load_incremental(ws: Workspace, rows: DataFrame, params: DataFrame, batch_da
     for batch in range(bounds[0], bounds[1] + 1):
         if max_batches is not None and loaded >= max_batches:
             break
-        part = tagged.where(F.col("_batch") == F.lit(batch))
-        silver = FC.silver_forecasts(FC.bronze_forecasts(part.drop("_batch"), params))
+        # The batch as a landed_at range, so the scan skips row groups outside it.
+        lo = EPOCH + dt.timedelta(days=batch * batch_days)
+        hi = EPOCH + dt.timedelta(days=(batch + 1) * batch_days)
+        part = rows.where((F.col("landed_at") >= F.lit(lo)) & (F.col("landed_at") < F.lit(hi)))
+        silver = FC.silver_forecasts(FC.bronze_forecasts(part, params))
         overwrite_partitions(silver.withColumn("_batch", F.lit(batch).cast("long")), table,
                              ["_batch"])
         append_table(spark.createDataFrame([(batch,)], "batch long"), ledger)
