@@ -27,7 +27,8 @@ from sediment.sinks.tables import (
     replace_table,
     materialise,
 )
-from sediment.sources.csv import land_csv, read_csv
+from sediment.sources.csv import land_csv, land_csv_files, read_csv
+from sediment.sources.forecast_files import keep_listed, read_forecast_drop
 from sediment.sources.inputs import read_input
 from sediment.workspace import Workspace
 
@@ -334,3 +335,25 @@ def parameter_list_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     land_csv(parameters(spark, data_dir), landed, sep=";", encoding="ISO-8859-1")
     load_parameter_list(ws, landed)
     return read_table(spark, ws.table("bronze_parameters"))
+
+
+# ---------------------------------------------------------------- file drops
+
+DROP_COLUMNS = ("point_id", "point_type_id", "Date", "value", "landed_at")
+
+
+def forecast_drop_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the forecast rows as the ``;``-separated Latin-1 files they arrived in
+    (``<yyyyMMdd>/<prefix>.<stamp>.<code>.csv``), then read the whole drop in one scan.
+
+    Rows are tagged from their file's path with ``file_name``, ``parameter_code`` and
+    ``run_time``, and only listed parameters are kept.
+    """
+    ws = Workspace.create(spark, "forecast")
+    rows = forecast_rows(spark, data_dir)
+    land_csv_files(rows.select("file_name", *DROP_COLUMNS), ws.raw("forecasts"), "file_name",
+                   sep=";", encoding="ISO-8859-1", keep_file_column=False)
+    schema = rows.select(*DROP_COLUMNS).schema
+    drop = read_forecast_drop(spark, ws.raw("forecasts/*/*.csv"), schema)
+    listed = keep_listed(drop, parameters(spark, data_dir))
+    return listed.select("file_name", *DROP_COLUMNS, "parameter_code", "run_time")

@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
+# What the reader returns for a quoted empty field (""), told apart from an empty field (null).
+_QUOTED_EMPTY = "\u0000"
 
 # Encoding names people write, mapped to the names the JVM charset registry knows.
 _ENCODING_ALIASES = {
@@ -57,19 +59,26 @@ def land_csv(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8")
 
 
 def land_csv_files(df: DataFrame, root: str, file_column: str, sep: str = ",",
-                   encoding: str = "UTF-8") -> int:
+                   encoding: str = "UTF-8", keep_file_column: bool = True) -> int:
     """Write one CSV file per value of ``file_column``, at ``root/<value>``.
 
     Used to reproduce a drop of named files (``customers/2024/20240105/customers_20240105.csv``).
     The rows of one file are written by one task, as a landed file is one object. The column
-    itself is kept in the file. Returns the number of files landed.
+    itself is kept in the file unless ``keep_file_column`` is false. Returns the number of files
+    landed.
     """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     key = "_landing_file"
-    (df.withColumn(key, F.col(file_column)).repartition(F.col(key)).write
+    staged = df.withColumn(key, F.col(file_column))
+    if not keep_file_column:
+        staged = staged.drop(file_column)
+    # An explicit task count: adaptive execution would otherwise merge the small shuffle into
+    # one task that writes every file in turn.
+    tasks = max(spark.sparkContext.defaultParallelism, 1) * 2
+    (staged.repartition(tasks, F.col(key)).write
      .partitionBy(key).options(**_dialect(sep, encoding))
      .option("nullValue", "").option("emptyValue", '""').csv(staging))
     stage_path = jvm.org.apache.hadoop.fs.Path(staging)
@@ -130,7 +139,8 @@ def read_csv(spark: SparkSession, path: str | list[str], sep: str = ",", encodin
     ``PERMISSIVE`` (malformed rows become nulls), ``DROPMALFORMED`` or ``FAILFAST``.
     """
     reader = (spark.read.options(**_dialect(sep, encoding)).option("mode", mode)
-              .option("multiLine", str(multiline).lower()).options(**options))
+              .option("multiLine", str(multiline).lower())
+              .option("emptyValue", _QUOTED_EMPTY).options(**options))
     if schema is None:
         inferred = reader.option("inferSchema", "true").csv(path).schema
         schema = with_overrides(inferred, overrides)
@@ -139,13 +149,16 @@ def read_csv(spark: SparkSession, path: str | list[str], sep: str = ",", encodin
             T._parse_datatype_string(schema) if isinstance(schema, str) else schema, overrides)
     df = reader.schema(schema).csv(path)
     tokens = list(null_values)
-    if tokens:
-        df = df.select(*[
-            F.when(F.col(f"`{f.name}`").isin(tokens), F.lit(None)).otherwise(F.col(f"`{f.name}`"))
-            .alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
-            for f in df.schema.fields
-        ])
-    return df
+
+    def text(c):
+        # A quoted empty field is the empty string; listed tokens become null.
+        v = F.when(c == _QUOTED_EMPTY, F.lit("")).otherwise(c)
+        return F.when(v.isin(tokens), F.lit(None)).otherwise(v) if tokens else v
+
+    return df.select(*[
+        text(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType)
+        else F.col(f"`{f.name}`") for f in df.schema.fields
+    ])
 
 
 def source_file() -> Column:
