@@ -1,9 +1,10 @@
 """Catalog table writes: replace, schema-checked overwrite, recreate, and reads.
 
-Tables are Parquet tables in a Spark catalog. On a catalog with transactional tables (Iceberg,
-Delta) configured, :func:`replace_table` can be pointed at ``writeTo().createOrReplace()``; the
-built-in session catalog used here has no snapshots, so an overwrite is not atomic. Jobs are
-written so that re-running them after a stop rebuilds every table from its inputs.
+Tables are Parquet tables in a Spark catalog. A name in a configured catalog plugin
+(``catalog.namespace.table``, e.g. Iceberg) is written with the atomic ``writeTo`` operations
+(``createOrReplace``, ``overwrite``, ``overwritePartitions``, ``append``). The built-in session
+catalog has no snapshots, so there an overwrite is not atomic; jobs are written so that
+re-running them after a stop rebuilds every table from its inputs.
 
 Every write counts its rows with an :class:`~pyspark.sql.Observation` attached to the written
 plan, so logging a row count costs no second pass over the data.
@@ -42,6 +43,14 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def in_catalog_plugin(spark: SparkSession, name: str) -> bool:
+    """True when ``name`` lives in a configured catalog plugin (``catalog.namespace.table``,
+    for example an Iceberg catalog), whose tables support atomic ``writeTo`` operations."""
+    parts = name.split(".")
+    return (len(parts) == 3 and parts[0] != "spark_catalog"
+            and spark.conf.get(f"spark.sql.catalog.{parts[0]}", None) is not None)
+
+
 def _observed(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
     obs = Observation(label)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
@@ -64,6 +73,12 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     partition_by = list(partition_by)
     out = df.hint("rebalance", *partition_by) if partition_by else df
     out, obs = _observed(out, f"replace:{name}")
+    if in_catalog_plugin(df.sparkSession, name):
+        v2 = out.writeTo(name).tableProperty("write.format.default", "parquet")
+        if partition_by:
+            v2 = v2.partitionedBy(*[F.col(c) for c in partition_by])
+        v2.createOrReplace()
+        return _log_write(name, df, obs)
     writer = out.write.format("parquet").mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -125,6 +140,9 @@ def overwrite_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     stored = spark.table(name)
     aligned = align_to_schema(df, stored.schema)
     aligned, obs = _observed(aligned, f"overwrite:{name}")
+    if in_catalog_plugin(spark, name):
+        aligned.writeTo(name).overwrite(F.lit(True))
+        return _log_write(name, aligned, obs)
     mode_key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(mode_key, "static")
     spark.conf.set(mode_key, "static")
@@ -149,6 +167,9 @@ def append_table(df: DataFrame, name: str) -> int:
         return _log_write(name, df, obs)
     aligned = align_to_schema(df, spark.table(name).schema)
     aligned, obs = _observed(aligned, f"append:{name}")
+    if in_catalog_plugin(spark, name):
+        aligned.writeTo(name).append()
+        return _log_write(name, aligned, obs)
     aligned.write.insertInto(name)
     return _log_write(name, aligned, obs)
 
@@ -178,6 +199,9 @@ def overwrite_partitions(df: DataFrame, name: str, partition_by: Sequence[str])
         return replace_table(df, name, partition_by)
     aligned = align_to_schema(df, spark.table(name).schema)
     aligned, obs = _observed(aligned.hint("rebalance", *partition_by), f"merge:{name}")
+    if in_catalog_plugin(spark, name):
+        aligned.writeTo(name).overwritePartitions()
+        return _log_write(name, aligned, obs)
     mode_key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(mode_key, "static")
     spark.conf.set(mode_key, "dynamic")
