@@ -62,7 +62,9 @@ def silver_forecasts(bronze: DataFrame) -> DataFrame:
 def latest_per_key(silver: DataFrame) -> DataFrame:
     """One row per (point, type, parameter, valid time): the latest run, then latest landing,
     then the greatest value (null lowest, NaN highest). Rows without a date are left out."""
-    pick = F.max(F.struct("run_time", "landed_at", "value")).alias("_p")
+    # Struct order is the tie rule: nulls sort lowest and NaN above every number.
+    order = F.struct("run_time", "landed_at", "value")
+    pick = F.max_by(F.struct("value", "run_time", "landed_at"), order).alias("_p")
     return (silver.where(F.col("date").isNotNull())
             .groupBy(*FORECAST_KEY).agg(pick)
             .select(*FORECAST_KEY, "_p.value", "_p.run_time", "_p.landed_at"))
@@ -175,8 +177,7 @@ def run_revisions(silver: DataFrame) -> DataFrame:
     run. A run's value is its latest landing's (ties: greatest value, NaN highest)."""
     per_run = (silver.where(F.col("date").isNotNull())
                .groupBy(*FORECAST_KEY, "run_time")
-               .agg(F.max(F.struct("landed_at", "value")).alias("_p"))
-               .select(*FORECAST_KEY, "run_time", F.col("_p.value").alias("value")))
+               .agg(F.max_by("value", F.struct("landed_at", "value")).alias("value")))
     w = Window.partitionBy(*FORECAST_KEY).orderBy("run_time")
     prev = per_run.withColumns({
         "prev_run_time": F.lag("run_time").over(w),

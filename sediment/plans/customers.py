@@ -236,7 +236,7 @@ def upsert_dimension(ws: Workspace, batch_silver: DataFrame, buckets: int = DIME
                                 ["_bucket"])
 
 
-def customer_dimension_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def customer_dimension_upsert(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
     """Build the customer dimension by upserting silver rows in landing-ordered batches."""
     ws = Workspace.create(spark, "medallion")
     silver = silver_rows(spark, data_dir)

@@ -185,8 +185,10 @@ def forecast_latest_run_merge(spark: SparkSession, data_dir: str, batches: int =
     run-time batches (the result does not depend on the split)."""
     ws = Workspace.create(spark, "forecast")
     silver = silver_rows(spark, data_dir)
-    if batches > 1:
-        silver = materialise(silver)
+    if batches == 1:
+        merge_current(ws, silver)
+        return read_table(spark, ws.table("forecast_current")).select(*FC.CURRENT_COLUMNS)
+    silver = materialise(silver)
     for lo, hi, last in run_time_ranges(silver, batches):
         upper = F.col("run_time") <= F.lit(hi) if last else F.col("run_time") < F.lit(hi)
         merge_current(ws, silver.where((F.col("run_time") >= F.lit(lo)) & upper))
