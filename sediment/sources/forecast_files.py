@@ -43,11 +43,20 @@ def run_time_of(file_name: Column | str) -> Column:
 
 
 def tag_forecast_rows(df: DataFrame, file_column: str = "file_name") -> DataFrame:
-    """Add ``parameter_code`` and ``run_time`` derived from each row's file name."""
-    return df.withColumns({
-        "parameter_code": parameter_code_of(file_column),
-        "run_time": run_time_of(file_column),
-    })
+    """Add ``parameter_code`` and ``run_time`` derived from each row's file name.
+
+    The base name is split on dots once per row, into a helper column that the two derived
+    columns share (a non-trivial projection is not inlined twice by the optimizer).
+    """
+    base = _base_name(F.col(file_column))
+    parts = df.withColumn("_name_parts", F.when(base.endswith(".csv"), F.split(base, r"\.")))
+    code = F.try_element_at(F.col("_name_parts"), F.lit(-2))
+    stamp = F.try_element_at(F.col("_name_parts"), F.lit(-3))
+    fits = stamp.rlike(_STAMP) & (code != "")
+    return parts.withColumns({
+        "parameter_code": F.when(fits, code),
+        "run_time": F.when(fits, parse_compact_minute(stamp)),
+    }).drop("_name_parts")
 
 
 def keep_listed(df: DataFrame, parameters: DataFrame) -> DataFrame:
