@@ -175,7 +175,8 @@ def late_files(rows: DataFrame, late_after_minutes: int = 1440) -> DataFrame:
 def run_revisions(silver: DataFrame) -> DataFrame:
     """How each run changed the value of a (point, parameter, valid time) against the previous
     run. A run's value is its latest landing's (ties: greatest value, NaN highest)."""
-    per_run = (silver.where(F.col("date").isNotNull())
+    # One shuffle on the forecast key serves both the per-run pick and the window over runs.
+    per_run = (silver.where(F.col("date").isNotNull()).repartition(*FORECAST_KEY)
                .groupBy(*FORECAST_KEY, "run_time")
                .agg(F.max_by("value", F.struct("landed_at", "value")).alias("value")))
     w = Window.partitionBy(*FORECAST_KEY).orderBy("run_time")
@@ -207,6 +208,13 @@ def parameter_wide(current: DataFrame, codes: list[str]) -> DataFrame:
             .agg(F.max("value")))
 
 
+def clustered(silver: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition silver rows by ``keys`` once, so the latest-run pick and a following
+    aggregate or window on a superset of ``keys`` need no second shuffle. ``keys`` must spread
+    the hot station (include the parameter or the valid time)."""
+    return silver.repartition(*keys)
+
+
 def lead_hours() -> Column:
     """Whole hours from run time to valid time, rounded down."""
     return F.floor((ntz_epoch_micros("date") - ntz_epoch_micros("run_time"))

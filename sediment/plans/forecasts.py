@@ -251,7 +251,9 @@ def forecast_run_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_daily_point_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FC.daily_point_stats(current_rows(spark, data_dir))
+    silver = FC.clustered(silver_rows(spark, data_dir), "point_id", "point_type_id",
+                          "parameter_code")
+    return FC.daily_point_stats(FC.latest_per_key(silver))
 
 
 def listed_codes(spark: SparkSession, data_dir: str) -> list[str]:
@@ -265,7 +267,8 @@ def listed_codes(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def forecast_parameter_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FC.parameter_wide(current_rows(spark, data_dir), listed_codes(spark, data_dir))
+    silver = FC.clustered(silver_rows(spark, data_dir), "point_id", "point_type_id", "date")
+    return FC.parameter_wide(FC.latest_per_key(silver), listed_codes(spark, data_dir))
 
 
 def forecast_lead_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Inputs smaller than this are read as they are, however few scan tasks they make.
+SPREAD_MIN_BYTES = 1 << 20
 
 #: Raw tables of the lakehouse, as they arrived.
 INPUT_TABLES = (
@@ -21,6 +25,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        if df.rdd.getNumPartitions() < cores and int(str(size)) >= SPREAD_MIN_BYTES:
+            # Hash of the whole row: deterministic on task retry without the local sort a
+            # round-robin split needs, and even however skewed any single column is.
+            df = df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
     return df
