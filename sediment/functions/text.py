@@ -27,10 +27,18 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
-def parse_int32(c: Column | str) -> Column:
-    """Whole number within 32 bits, ignoring surrounding white space; null for anything else."""
+def _strict(raw: Column, value: Column, what: str) -> Column:
+    # Non-null text that does not parse stops the query with the offending text.
+    return F.when(raw.isNull() | value.isNotNull(), value).otherwise(
+        F.raise_error(F.concat(F.lit(f"not {what}: "), raw)))
+
+
+def parse_int32(c: Column | str, strict: bool = False) -> Column:
+    """Whole number within 32 bits, ignoring surrounding white space; null for anything else,
+    or an error for non-null text that does not parse when ``strict``."""
     s = strip_space(c)
-    return F.when(s.rlike(_WHOLE_NUMBER), s.try_cast("int"))
+    value = F.when(s.rlike(_WHOLE_NUMBER), s.try_cast("int"))
+    return _strict(_col(c), value, "a 32-bit integer") if strict else value
 
 
 def is_int32(c: Column | str) -> Column:
@@ -47,7 +55,12 @@ def parse_plain_decimal(c: Column | str) -> Column:
     return F.when(s.rlike(_PLAIN_DECIMAL), s.try_cast("double"))
 
 
-def revenue_or_zero(c: Column | str) -> Column:
-    """Revenue as cleaned for silver: the plain decimal's value, else 0.0 (null and NaN too)."""
+def revenue_or_zero(c: Column | str, strict: bool = False) -> Column:
+    """Revenue as cleaned for silver: the plain decimal's value, else 0.0 (null and NaN too).
+
+    With ``strict``, non-null text that is not a plain decimal number is an error instead.
+    """
     v = parse_plain_decimal(c)
+    if strict:
+        v = _strict(_col(c), v, "a plain decimal number")
     return F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v)

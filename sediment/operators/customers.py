@@ -27,7 +27,8 @@ REQUIRED = ("id", "name", "email")
 SUMMARY_KEYS = ("country", "signup_year")
 
 
-def clean_customers(bronze: DataFrame, cleaned_at: dt.datetime | None = None) -> DataFrame:
+def clean_customers(bronze: DataFrame, cleaned_at: dt.datetime | None = None,
+                    strict: bool = False) -> DataFrame:
     """Bronze customers -> silver customers.
 
     Keeps rows with non-null id, name and email (a space-only email survives and becomes empty);
@@ -35,13 +36,14 @@ def clean_customers(bronze: DataFrame, cleaned_at: dt.datetime | None = None) ->
     integer or null; revenue a double, 0.0 when missing, NaN or not a plain number;
     ``signup_year`` and ``signup_month`` come from a valid ``yyyy-MM-dd`` signup date. Lineage
     columns are dropped, any other column passes through, and ``_cleaned_at`` is appended.
+    With ``strict``, an age or revenue text that does not parse fails the job instead.
     """
     kept = require_not_null(bronze, REQUIRED)
     signup = parse_iso_date("signup_date")
     replaced = {
         "email": normalise_email("email"),
-        "age": parse_int32("age"),
-        "revenue": revenue_or_zero("revenue"),
+        "age": parse_int32("age", strict),
+        "revenue": revenue_or_zero("revenue", strict),
     }
     cols = [replaced[c].alias(c) if c in replaced else F.col(f"`{c}`")
             for c in kept.columns if c not in LINEAGE_COLUMNS]

@@ -208,31 +208,38 @@ def load_incremental(ws: Workspace, rows: DataFrame, params: DataFrame, batch_da
 
     Landings are grouped into batches of ``batch_days`` landing days. Each batch is written as
     its own partition of the silver table, replaced as a whole when the write commits, and then
-    recorded in the ledger table ``forecast_loaded_batches``. A restart resumes after the last
-    recorded batch; a batch that was written but not recorded is written again, replacing its
-    partition, so no row is lost or doubled. Returns the number of batches loaded in this call.
+    recorded in the ledger table ``forecast_loaded_batches`` with the latest landing it held.
+    A restart resumes with the batch holding the first landing after that mark and rewrites it
+    whole, so landings that arrived in a batch after it was loaded are picked up, and a batch
+    written but not recorded is written again: no row is lost or doubled. Returns the number of
+    batches loaded in this call.
     """
     spark = ws.spark
     table, ledger = ws.table("silver_forecast_incremental"), ws.table("forecast_loaded_batches")
-    tagged = rows.withColumn("_batch", landing_batch(batch_days))
-    done = (read_table(spark, ledger).agg(F.max("batch")).first()[0]
-            if spark.catalog.tableExists(ledger) else None)
-    todo = tagged if done is None else tagged.where(F.col("_batch") > F.lit(done))
-    bounds = todo.agg(F.min("_batch"), F.max("_batch")).first()
-    if bounds[0] is None:
+    loaded_through = (read_table(spark, ledger).agg(F.max("loaded_through")).first()[0]
+                      if spark.catalog.tableExists(ledger) else None)
+    todo = rows if loaded_through is None else rows.where(
+        F.col("landed_at") > F.lit(loaded_through))
+    first, last = todo.agg(F.min(landing_batch(batch_days)),
+                           F.max(landing_batch(batch_days))).first()
+    if first is None:
         return 0
     loaded = 0
-    for batch in range(bounds[0], bounds[1] + 1):
+    for batch in range(first, last + 1):
         if max_batches is not None and loaded >= max_batches:
             break
-        # The batch as a landed_at range, so the scan skips row groups outside it.
+        # The whole batch as a landed_at range, so the scan skips row groups outside it.
         lo = EPOCH + dt.timedelta(days=batch * batch_days)
         hi = EPOCH + dt.timedelta(days=(batch + 1) * batch_days)
         part = rows.where((F.col("landed_at") >= F.lit(lo)) & (F.col("landed_at") < F.lit(hi)))
+        through = part.agg(F.max("landed_at")).first()[0]
+        if through is None:
+            continue
         silver = FC.silver_forecasts(FC.bronze_forecasts(part, params))
         overwrite_partitions(silver.withColumn("_batch", F.lit(batch).cast("long")), table,
                              ["_batch"])
-        append_table(spark.createDataFrame([(batch,)], "batch long"), ledger)
+        append_table(spark.createDataFrame([(batch, through)],
+                                           "batch long, loaded_through timestamp"), ledger)
         loaded += 1
     return loaded
 

@@ -78,6 +78,19 @@ def test_scalar_parsers(spark):
     assert got[0].e == "x@y"
 
 
+def test_strict_cleaning_fails_on_bad_text(spark):
+    import pytest
+    at = dt.datetime(2024, 1, 1)
+    # Made-up row with an age that is not a whole number.
+    bad = spark.createDataFrame([(1, "A", "a@x", "41.5", "US", "1", "2023-01-01", "f", at)],
+                                SAMPLE_SCHEMA)
+    assert clean_customers(bad).first().age is None
+    with pytest.raises(Exception, match="not a 32-bit integer"):
+        clean_customers(bad, strict=True).collect()
+    good = bad.withColumn("age", F.lit(" 41"))
+    assert clean_customers(good, strict=True).first().age == 41
+
+
 def test_compact_minute_rules(spark):
     cases = [("202603290230", dt.datetime(2026, 3, 29, 2, 30), None),
              ("202601311200", dt.datetime(2026, 1, 31, 12, 0), None),

@@ -76,6 +76,18 @@ def test_incremental_load_resumes_after_a_stop(spark, odd):
     _same(got, forecasts.silver_rows(spark, odd).select(*FC.SILVER_COLUMNS))
 
 
+def test_incremental_load_picks_up_late_landings_in_a_loaded_batch(spark, odd):
+    ws = Workspace.create(spark, "laws")
+    rows = read_input(spark, odd, "point_forecasts")
+    params = read_input(spark, odd, "forecast_parameters")
+    cut = rows.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
+    # First load sees only what had landed by the cut, in the middle of an open batch.
+    load_incremental(ws, rows.where(F.col("landed_at") <= F.lit(cut)), params, batch_days=60)
+    load_incremental(ws, rows, params, batch_days=60)
+    got = read_table(spark, ws.table("silver_forecast_incremental")).select(*FC.SILVER_COLUMNS)
+    _same(got, forecasts.silver_rows(spark, odd).select(*FC.SILVER_COLUMNS))
+
+
 def test_overwrite_rejects_new_columns_and_keeps_rows(spark, odd):
     ws = Workspace.create(spark, "laws")
     cat = read_input(spark, odd, "point_catalog")
