@@ -72,7 +72,8 @@ def epoch_seconds(ts: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)
 
 
 def utc_month_start(ts: Column | str) -> Column:

@@ -44,6 +44,7 @@ CUSTOMER_DAG_ID = "customers_medallion"
 
 
 def signup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed customer rows, as they arrived."""
     return read_input(spark, data_dir, "signup_rows")
 
 
@@ -73,6 +74,7 @@ def summarise_to_gold(ws: Workspace) -> int:
 
 
 def gold_table(ws: Workspace) -> DataFrame:
+    """The written gold summary, columns in order, sorted by country then year (nulls first)."""
     return (read_table(ws.spark, ws.table("gold_customer_summary")).select(*GOLD_COLUMNS)
             .orderBy(F.col("country").asc_nulls_first(), F.col("signup_year").asc_nulls_first()))
 
@@ -156,39 +158,52 @@ def customer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_layer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row reconciling bronze rows, rows dropped by each required-field rule, silver rows and
+    the gold total."""
     bronze = signup_rows(spark, data_dir)
     return C.layer_reconcile(bronze, C.customer_summary(C.clean_customers(bronze)))
 
 
 def customer_signups_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups, distinct ids and revenue per country, signup year and month, for trend reports."""
     return C.signups_monthly(silver_rows(spark, data_dir))
 
 
 def customer_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer summary with country subtotals and a grand total, each row labelled with its
+    level."""
     return C.summary_rollup(silver_rows(spark, data_dir))
 
 
 def customer_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver customers and mean revenue per country and ten-year age band."""
     return C.age_bands(silver_rows(spark, data_dir))
 
 
 def customer_email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised emails used by two or more customer ids, with the ids, to find merged or shared
+    accounts."""
     return C.email_conflicts(silver_rows(spark, data_dir))
 
 
 def customer_top_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-revenue customers of each country (skew-safe two-phase ranking)."""
     return C.top_revenue(silver_rows(spark, data_dir))
 
 
 def customer_revenue_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate revenue quartiles per country, for dashboards."""
     return C.revenue_quartiles(silver_rows(spark, data_dir))
 
 
 def customer_distinct_emails_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct normalised emails per country, for dashboards."""
     return C.distinct_emails_approx(silver_rows(spark, data_dir))
 
 
 def signup_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows landing more than 30 days after signup, per UTC landing month, to watch delivery
+    delays."""
     return C.late_rows(signup_rows(spark, data_dir))
 
 

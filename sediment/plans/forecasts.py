@@ -42,14 +42,17 @@ GOLD_COLUMNS = ("point_id", "point_type_id", "value", "landed_at", "parameter_co
 
 
 def forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed forecast rows, as they arrived."""
     return read_input(spark, data_dir, "point_forecasts")
 
 
 def parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast parameter list."""
     return read_input(spark, data_dir, "forecast_parameters")
 
 
 def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast point catalogue."""
     return read_input(spark, data_dir, "point_catalog")
 
 
@@ -113,24 +116,32 @@ def run_point_forecast_job(ws: Workspace, rows: DataFrame, params: DataFrame,
 # ---------------------------------------------------------------- registered layer jobs
 
 def point_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the point forecast job end to end (points to geometry, forecasts to timestamps, both
+    joined into gold); returns the gold table."""
     ws = Workspace.create(spark, "forecast")
     return run_point_forecast_job(ws, forecast_rows(spark, data_dir),
                                   parameters(spark, data_dir), catalogue(spark, data_dir))
 
 
 def forecast_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landed forecast rows of listed parameters into a recreated bronze table, tagged with
+    parameter, run time and lineage."""
     ws = Workspace.create(spark, "forecast")
     load_bronze(ws, forecast_rows(spark, data_dir), parameters(spark, data_dir))
     return read_table(spark, ws.table("bronze_forecast"))
 
 
 def forecast_silver_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the compact valid-time text of bronze forecasts into the silver table (kept schema, or
+    created)."""
     ws = Workspace.create(spark, "forecast")
     overwrite_table(silver_rows(spark, data_dir), ws.table("silver_forecast"))
     return read_table(spark, ws.table("silver_forecast")).select(*FC.SILVER_COLUMNS)
 
 
 def forecast_gold_denormalise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join silver forecasts to silver points (nulls matching, unmatched forecasts kept) into the
+    gold table."""
     ws = Workspace.create(spark, "forecast")
     gold = FC.gold_denormalised(silver_rows(spark, data_dir),
                                 silver_points(catalogue(spark, data_dir)))
@@ -139,6 +150,8 @@ def forecast_gold_denormalise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_bad_date_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast rows whose valid-time text does not parse, with the reason, written to their own
+    table."""
     ws = Workspace.create(spark, "forecast")
     replace_table(FC.bad_dates(forecast_rows(spark, data_dir)), ws.table("forecast_bad_dates"))
     return read_table(spark, ws.table("forecast_bad_dates"))
@@ -254,10 +267,13 @@ def forecast_incremental_resume(spark: SparkSession, data_dir: str) -> DataFrame
 # ---------------------------------------------------------------- analytics
 
 def forecast_run_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each run changed a point's forecast for a parameter and valid time against the previous
+    run."""
     return FC.run_revisions(silver_rows(spark, data_dir))
 
 
 def forecast_daily_point_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily count, minimum, maximum and mean of the current forecast per point and parameter."""
     silver = FC.clustered(silver_rows(spark, data_dir), "point_id", "point_type_id",
                           "parameter_code")
     return FC.daily_point_stats(FC.latest_per_key(silver))
@@ -274,59 +290,78 @@ def listed_codes(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def forecast_parameter_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current forecast pivoted to one row per point and valid time, one column per listed
+    parameter."""
     silver = FC.clustered(silver_rows(spark, data_dir), "point_id", "point_type_id", "date")
     return FC.parameter_wide(FC.latest_per_key(silver), listed_codes(spark, data_dir))
 
 
 def forecast_lead_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, missing values and mean value per parameter and whole hour after the run."""
     return FC.lead_time_profile(silver_rows(spark, data_dir))
 
 
 def forecast_run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and parameter: catalogue points with a usable value, foreign point keys and
+    coverage."""
     return FC.run_completeness(silver_rows(spark, data_dir), catalogue(spark, data_dir))
 
 
 def forecast_grid_cell_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean current forecast per parameter, valid time and 10 km LV95 grid cell, for map layers."""
     return FC.grid_cell_means(current_rows(spark, data_dir), catalogue(spark, data_dir))
 
 
 def forecast_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver forecasts that are NaN or outside their parameter's plausible range."""
     return FC.outlier_flags(silver_rows(spark, data_dir), parameters(spark, data_dir))
 
 
 def forecast_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each run of an hourly parameter, how many lead hours 0..240 got no row, and the first
+    one."""
     return FC.missing_hours(silver_rows(spark, data_dir))
 
 
 def forecast_distinct_points_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct points per run and parameter, for dashboards."""
     return FC.distinct_points_approx(silver_rows(spark, data_dir))
 
 
 def forecast_value_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles of valid current values per parameter."""
     return FC.value_percentiles(current_rows(spark, data_dir))
 
 
 def forecast_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast rows landed more than once as exact copies, with their copy counts."""
     return FC.duplicate_rows(forecast_rows(spark, data_dir))
 
 
 def forecast_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed forecast file: parameter, run time, rows, landings, landing and valid-time
+    ranges, points."""
     return FC.file_manifest(forecast_rows(spark, data_dir))
 
 
 def forecast_unlisted_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parameter codes delivered but not listed, and listed codes that never arrived."""
     return FC.unlisted_parameters(forecast_rows(spark, data_dir), parameters(spark, data_dir))
 
 
 def forecast_unmatched_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast point keys missing from the catalogue, with row and file counts."""
     return FC.unmatched_points(forecast_rows(spark, data_dir), catalogue(spark, data_dir))
 
 
 def forecast_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File landings more than a day after their run time, numbered per file."""
     return FC.late_files(forecast_rows(spark, data_dir))
 
 
 def forecast_layer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parameter code: landed, bronze, unparsable-date, gold and unmatched rows, to reconcile
+    the layers."""
     return FC.layer_reconcile(forecast_rows(spark, data_dir), parameters(spark, data_dir),
                               catalogue(spark, data_dir))
 

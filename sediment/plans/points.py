@@ -40,26 +40,33 @@ def geometry_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue keys on two or more rows, telling exact repeats from conflicting rows."""
     return P.duplicate_keys(catalogue(spark, data_dir))
 
 
 def point_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct points and height range per point type and 10 km LV95 grid cell."""
     return P.grid_density(catalogue(spark, data_dir))
 
 
 def point_nearest_neighbour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point's nearest other point in the LV95 plane and its distance (exact, grid search)."""
     return P.nearest_neighbour(P.plane_points(catalogue(spark, data_dir)))
 
 
 def point_neighbours_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each point, the number of other points within 5 km."""
     return P.neighbours_within(P.plane_points(catalogue(spark, data_dir)), 5_000.0)
 
 
 def point_proximity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of points linked when at most 2 km apart, labelled by their smallest key, with
+    their sizes."""
     return P.proximity_components(P.plane_points(catalogue(spark, data_dir)), 2_000.0)
 
 
 def point_kmeans_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve k-means regions of the points by LV95 coordinates, with their centroids."""
     return P.kmeans_regions(P.plane_points(catalogue(spark, data_dir)), k=12)
 
 
@@ -82,5 +89,7 @@ def guarded_overwrite_sequence(ws: Workspace, points: DataFrame) -> DataFrame:
 
 
 def table_overwrite_schema_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalogue, show an overwrite with a new column rejected, then a narrower
+    compatible overwrite accepted; returns the table."""
     ws = Workspace.create(spark, "forecast")
     return guarded_overwrite_sequence(ws, catalogue(spark, data_dir))

@@ -15,6 +15,7 @@ from sediment.workspace import Workspace
 
 
 def dag_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pipeline run records."""
     return read_input(spark, data_dir, "dag_runs")
 
 
@@ -27,10 +28,12 @@ def run_event_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pipeline: runs by outcome, success rate, lower median and longest run duration."""
     return R.duration_stats(dag_runs(spark, data_dir))
 
 
 def run_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pipeline: the latest run and the last successful run."""
     return R.latest_status(dag_runs(spark, data_dir))
 
 

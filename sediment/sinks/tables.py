@@ -40,6 +40,7 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """True when the catalog has a table of that name."""
     return spark.catalog.tableExists(name)
 
 

@@ -113,6 +113,7 @@ def signup_country_totals(rows: DataFrame) -> DataFrame:
 
 def start_signup_country_totals(ws: Workspace, rows: DataFrame,
                                 table: str = "signup_country_totals") -> StreamingQuery:
+    """Keep running sign-up totals per country in ``table`` (upserted per micro-batch)."""
     return _start_totals(ws, signup_country_totals(rows), ["country"], table)
 
 
@@ -133,6 +134,7 @@ def customer_order_totals(payloads: DataFrame) -> DataFrame:
 
 def start_order_totals(ws: Workspace, payloads: DataFrame, table: str = "order_stream_totals"
                        ) -> StreamingQuery:
+    """Keep running order totals per customer in ``table`` (upserted per micro-batch)."""
     return _start_totals(ws, customer_order_totals(payloads), ["customer_id"], table)
 
 
