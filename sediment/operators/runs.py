@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sediment.functions.payloads import completion_event_value
+from sediment.operators.joins import broadcast_if_small
 from sediment.sinks.outbox import EVENT_TOPIC
 
 
@@ -33,28 +34,56 @@ def duration_seconds(start: str = "start_date", end: str = "end_date") -> F.Colu
     return (F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))) / F.lit(1_000_000.0)
 
 
-def duration_stats(runs: DataFrame, median_accuracy: int = 1_000_000) -> DataFrame:
+def exact_lower_median(df: DataFrame, key: str, value: str, accuracy: int = 10_000
+                       ) -> DataFrame:
+    """Exact lower median (the value at position ceil(n/2) in ascending order) of ``value`` per
+    ``key``, ignoring nulls, without sorting a whole group in one task.
+
+    Two approximate percentiles bracket the target rank (each is within ``n / accuracy``
+    positions of its target); the values below the bracket are only counted, and the distinct
+    values inside it -- a small share of the group, ties collapsed -- are ranked to find the
+    exact value.
+    """
+    vals = df.where(F.col(value).isNotNull()).select(key, value)
+    width = 2.0 / accuracy
+    bounds = vals.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, [max(0.0, 0.5 - width), min(1.0, 0.5 + width)], accuracy)
+        .alias("_b"))
+    bounds = bounds.select(key, "_n", F.ceil(F.col("_n") / 2).alias("_k"),
+                           F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    tagged = vals.join(broadcast_if_small(bounds), key)
+    v = F.col(value)
+    below = tagged.groupBy(key).agg(F.count_if(v < F.col("_lo")).alias("_below"))
+    band = (tagged.where((v >= F.col("_lo")) & (v <= F.col("_hi")))
+            .groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"), F.first("_k").alias("_k")))
+    running = band.join(below, key).withColumn("_upto", F.col("_below") + F.sum("_c").over(
+        Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)))
+    return (running.where(F.col("_upto") >= F.col("_k"))
+            .groupBy(key).agg(F.min(value).alias(value)))
+
+
+def duration_stats(runs: DataFrame) -> DataFrame:
     """Per pipeline: runs, successes, failures, success rate, lower median and longest duration.
 
-    The median is the value at position ceil(n/2) of the finished runs' durations. It comes from
-    ``percentile_approx`` whose rank error is below one position while a pipeline has fewer than
-    ``median_accuracy`` finished runs, so it is exact there and needs no per-pipeline sort.
+    The lower median is exact (:func:`exact_lower_median`) over the finished runs.
     """
     state = F.col("state")
     finished = (state.isin("success", "failed") & F.col("start_date").isNotNull()
                 & F.col("end_date").isNotNull())
-    dur = F.when(finished, duration_seconds())
+    timed = runs.withColumn("_dur", F.when(finished, duration_seconds()))
     ok = F.count_if(state == "success")
     bad = F.count_if(state == "failed")
-    stats = runs.groupBy("dag_id").agg(
+    stats = timed.groupBy("dag_id").agg(
         F.count(F.lit(1)).alias("runs"),
         ok.alias("success_runs"),
         bad.alias("failed_runs"),
-        F.percentile_approx(dur, 0.5, median_accuracy).alias("median_duration_s"),
-        F.max(dur).alias("max_duration_s"),
+        F.max("_dur").alias("max_duration_s"),
     )
+    median = exact_lower_median(timed, "dag_id", "_dur").withColumnRenamed(
+        "_dur", "median_duration_s")
     total = F.col("success_runs") + F.col("failed_runs")
-    return stats.select(
+    return stats.join(median, "dag_id", "left").select(
         "dag_id", "runs", "success_runs", "failed_runs",
         F.when(total > 0, F.col("success_runs") / total).alias("success_rate"),
         "median_duration_s", "max_duration_s",

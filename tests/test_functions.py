@@ -196,3 +196,19 @@ def test_completion_event_fields(spark):
     assert got[1]["logical_date"] == "2026-01-04T01:02:03+00:00"
     assert got[2]["logical_date"] is None
     assert got[0]["tables"] == {"bronze": "b", "silver": "s", "gold": "g"}
+
+
+def test_exact_lower_median_with_ties_and_small_groups(spark):
+    import random
+
+    from sediment.operators.runs import exact_lower_median
+    rng = random.Random(7)
+    rows = [("a", float(rng.randint(0, 50))) for _ in range(5001)]       # heavy ties
+    rows += [("b", rng.random()) for _ in range(4000)]                     # distinct values
+    rows += [("c", 3.0), ("c", 1.0), ("d", 2.0), ("e", None)]              # tiny groups
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: r.v for r in exact_lower_median(df, "k", "v", accuracy=100).collect()}
+    for key in ("a", "b", "c", "d"):
+        vals = sorted(v for k, v in rows if k == key and v is not None)
+        assert got[key] == vals[(len(vals) + 1) // 2 - 1]
+    assert "e" not in got
