@@ -286,3 +286,24 @@ def test_dimension_joins_broadcast_and_scans_prune(spark, sf01):
     stats = forecasts.forecast_lead_time_profile(spark, sf01)
     scan = stats._jdf.queryExecution().executedPlan().toString()
     assert "landed_at" not in scan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_customer_job_rerun_after_a_stop_gives_the_same_tables(spark, odd):
+    ws = Workspace.create(spark, "laws")
+    rows = read_input(spark, odd, "signup_rows")
+    first = materialise(customers.run_customer_job(ws, rows, run_id="run-1").drop("_aggregated_at"))
+    # A stop after bronze: land and load bronze again, then the whole job once more.
+    land_csv(rows, ws.raw("customers"))
+    customers.ingest_bronze(ws, ws.raw("customers"), rows.schema)
+    again = customers.run_customer_job(ws, rows, run_id="run-2").drop("_aggregated_at")
+    _same(first, again)
+    events = read_table(spark, ws.table("event_outbox"))
+    assert sorted(r.run_id for r in events.collect()) == ["run-1", "run-2"]
+
+
+def test_point_forecast_job_rerun_gives_the_same_gold(spark, odd):
+    ws = Workspace.create(spark, "laws")
+    args = (read_input(spark, odd, "point_forecasts"), read_input(spark, odd, "forecast_parameters"),
+            read_input(spark, odd, "point_catalog"))
+    first = materialise(forecasts.run_point_forecast_job(ws, *args))
+    _same(first, forecasts.run_point_forecast_job(ws, *args))
