@@ -153,10 +153,12 @@ def top_revenue(silver: DataFrame, k: int = 10, salt_buckets: int = 64) -> DataF
     ``k``, then over the at most ``k * salt_buckets`` survivors per country, so no task ranks
     all of a large country's customers.
     """
-    per_id = silver.groupBy("country", "id").agg(F.max("revenue").alias("revenue"))
+    # One exchange on (country, salt) serves the per-customer maximum and the first ranking.
+    salted = (silver.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(salt_buckets)))
+              .repartition("country", "_salt"))
+    per_id = salted.groupBy("country", "_salt", "id").agg(F.max("revenue").alias("revenue"))
     order = [F.col("revenue").desc(), F.col("id").asc()]
-    salted = per_id.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(salt_buckets)))
-    local = (salted
+    local = (per_id
              .withColumn("_r", F.row_number().over(
                  Window.partitionBy("country", "_salt").orderBy(*order)))
              .where(F.col("_r") <= k))
