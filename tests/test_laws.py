@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import duck
-from sediment.operators import customers as C
 from sediment.operators import forecasts as FC
 from sediment.operators import points as P
 from sediment.plans import customers, forecasts, points, runs
