@@ -212,3 +212,24 @@ def test_exact_lower_median_with_ties_and_small_groups(spark):
         vals = sorted(v for k, v in rows if k == key and v is not None)
         assert got[key] == vals[(len(vals) + 1) // 2 - 1]
     assert "e" not in got
+
+
+def test_top_revenue_is_exact_when_one_country_holds_most_rows(spark):
+    import random
+
+    from sediment.operators.customers import top_revenue
+    rng = random.Random(11)
+    # Made-up silver rows: one country with most customers, revenue ties, repeated ids.
+    rows = [("US", rng.randint(1, 4000), float(rng.randint(0, 300))) for _ in range(6000)]
+    rows += [("CH", i, float(i % 3)) for i in range(1, 8)] + [(None, 5, 1.0), (None, 6, 2.0)]
+    df = spark.createDataFrame(rows, "country string, id bigint, revenue double")
+    got = sorted((r.country or "", r.rank, r.id, r.revenue)
+                 for r in top_revenue(df, k=10, salt_buckets=16).collect())
+    best = {}
+    for c, i, v in rows:
+        best[(c, i)] = max(v, best.get((c, i), v))
+    expect = []
+    for country in {c for c, _ in best}:
+        ranked = sorted(((-v, i) for (c, i), v in best.items() if c == country))[:10]
+        expect += [(country or "", n + 1, i, -v) for n, (v, i) in enumerate(ranked)]
+    assert got == sorted(expect)
