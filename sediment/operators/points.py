@@ -83,11 +83,10 @@ def _with_cell(df: DataFrame, cell_m: float, prefix: str = "") -> DataFrame:
     })
 
 
-def _offsets(reach: int) -> Column:
-    """All (dx, dy) cell offsets with |dx|, |dy| <= reach, as an array literal."""
-    pairs = [F.struct(F.lit(dx).cast("long").alias("dx"), F.lit(dy).cast("long").alias("dy"))
-             for dx in range(-reach, reach + 1) for dy in range(-reach, reach + 1)]
-    return F.array(*pairs)
+def _offsets(df: DataFrame, reach: int) -> DataFrame:
+    """``df`` with one row per cell offset (dx, dy), |dx|, |dy| <= reach (constant-size plan)."""
+    span = F.sequence(F.lit(-reach).cast("long"), F.lit(reach).cast("long"))
+    return df.select("*", F.explode(span).alias("dx")).select("*", F.explode(span).alias("dy"))
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, cell_m: float, reach: int = 1
@@ -98,8 +97,7 @@ def candidate_pairs(left: DataFrame, right: DataFrame, cell_m: float, reach: int
     probe the surrounding cells; right points are matched on their own cell with an equi-join.
     Right columns are prefixed ``o_``; ``d2`` is the squared distance.
     """
-    probe = (_with_cell(left, cell_m)
-             .select("*", F.inline(_offsets(reach)))
+    probe = (_offsets(_with_cell(left, cell_m), reach)
              .withColumns({"_tx": F.col("cx") + F.col("dx"), "_ty": F.col("cy") + F.col("dy")})
              .drop("dx", "dy"))
     other = _with_cell(right.select(*[F.col(c).alias(f"o_{c}") for c in right.columns]),

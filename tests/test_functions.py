@@ -233,3 +233,22 @@ def test_top_revenue_is_exact_when_one_country_holds_most_rows(spark):
         ranked = sorted(((-v, i) for (c, i), v in best.items() if c == country))[:10]
         expect += [(country or "", n + 1, i, -v) for n, (v, i) in enumerate(ranked)]
     assert got == sorted(expect)
+
+
+def test_nearest_neighbour_ties_far_points_and_lonely_keys(spark):
+    from sediment.operators.points import nearest_neighbour
+    # Made-up points: three at the same distance from the first, one 80 km away, and a key
+    # with two locations (never its own neighbour).
+    rows = [(1, 1, 0.0, 0.0), (4, 1, 1000.0, 0.0), (3, 2, -1000.0, 0.0), (3, 1, 0.0, 1000.0),
+            (9, 1, 80000.0, 0.0), (5, 1, 0.0, -5000.0), (5, 1, 0.0, -5100.0)]
+    df = spark.createDataFrame(rows, "point_id bigint, point_type_id bigint, east double, "
+                                     "north double")
+    got = {(r.point_id, r.point_type_id, r.east, r.north): (r.nn_point_id, r.nn_point_type_id,
+                                                          r.distance_m)
+           for r in nearest_neighbour(df, cell_m=2000.0).collect()}
+    assert got[(1, 1, 0.0, 0.0)] == (3, 1, 1000.0)
+    assert got[(9, 1, 80000.0, 0.0)] == (4, 1, 79000.0)
+    assert got[(5, 1, 0.0, -5000.0)] == (1, 1, 5000.0)
+    assert len(got) == len(rows)
+    alone = spark.createDataFrame([(1, 1, 0.0, 0.0), (1, 1, 5.0, 5.0)], df.schema)
+    assert {r.nn_point_id for r in nearest_neighbour(alone).collect()} == {None}
