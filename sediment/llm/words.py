@@ -18,6 +18,8 @@ from tokenizers import Tokenizer
 PIECE = re.compile(r"\s*\S+|\s+")
 #: Characters that Python takes for white space and the tokenizers' patterns do not.
 UNSURE = re.compile("[\x1c-\x1f]")
+#: A mark after a letter is always a split of its own, so word and mark are looked up apart.
+MARKS = ".,;:!?"
 #: Pieces that a task remembers, and the longest of them.
 REMEMBERED = 1_000_000
 LONGEST = 64
@@ -67,8 +69,12 @@ class PieceEncoder:
             if len(known) > REMEMBERED:
                 known.clear()
                 ids = [None] * len(pieces)
-            new = list({p for p, i in zip(pieces, ids, strict=True) if i is None})
+            parts = {p: (p[:-1], p[-1]) if p[-1] in MARKS and p[-2:-1].isalpha() else (p,)
+                     for p, i in zip(pieces, ids, strict=True) if i is None}
+            new = list({q for part in parts.values() for q in part if q not in known})
             found = dict(zip(new, self.encode_whole(new), strict=True))
+            for p, part in parts.items():
+                found[p] = b"".join([found[q] if q in found else known[q] for q in part])
             ids = [found[p] if i is None else i for p, i in zip(pieces, ids, strict=True)]
             known.update((p, i) for p, i in found.items() if len(p) <= LONGEST)
         return b"".join(ids)
