@@ -21,7 +21,7 @@ UNSURE = re.compile("[\x1c-\x1f]")
 #: A mark after a letter is always a split of its own, so word and mark are looked up apart.
 MARKS = ".,;:!?"
 #: Pieces that a task remembers, and the longest of them.
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
 LONGEST = 64
 
 
@@ -44,6 +44,7 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
         self.bytes_of: list[bytes] = []
+        self.marks = dict(zip(MARKS, self.encode_whole(list(MARKS)), strict=True))
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, straight from the tokenizer."""
@@ -60,24 +61,31 @@ class PieceEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text``, equal to those of :meth:`encode_whole`."""
-        if UNSURE.search(text):
-            return self.encode_whole([text])[0]
-        pieces = PIECE.findall(text)
-        known = self.known
-        ids = list(map(known.get, pieces))
+        first, *words = text.split(" ")
+        ids = list(map(self.known.get, words))
         if None in ids:
-            if len(known) > REMEMBERED:
-                known.clear()
-                ids = [None] * len(pieces)
-            parts = {p: (p[:-1], p[-1]) if p[-1] in MARKS and p[-2:-1].isalpha() else (p,)
-                     for p, i in zip(pieces, ids, strict=True) if i is None}
-            new = list({q for part in parts.values() for q in part if q not in known})
-            found = dict(zip(new, self.encode_whole(new), strict=True))
-            for p, part in parts.items():
-                found[p] = b"".join([found[q] if q in found else known[q] for q in part])
-            ids = [found[p] if i is None else i for p, i in zip(pieces, ids, strict=True)]
-            known.update((p, i) for p, i in found.items() if len(p) <= LONGEST)
-        return b"".join(ids)
+            new = {w for w, i in zip(words, ids, strict=True) if i is None}
+            if any(not w or w[0].isspace() for w in new):
+                # A space before more white space may belong to it: cut only before whole runs.
+                pieces = [text] if UNSURE.search(text) else PIECE.findall(text)
+                return b"".join(self.encode_whole(pieces))
+            found = self.encode_words(new)
+            ids = [found[w] if i is None else i for w, i in zip(words, ids, strict=True)]
+        return self.encode_whole([first])[0] + b"".join(ids)
+
+    def encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words with a space before them; short ones are remembered."""
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        stems = {w: w[:-1] if w[-1] in MARKS and w[-2:-1].isalpha() else w for w in words}
+        new = [w for w in {*stems.values()} if w not in self.known]
+        found = dict(zip(new, self.encode_whole([f" {w}" for w in new]), strict=True))
+        for word, stem in stems.items():
+            if stem != word:
+                ids = found[stem] if stem in found else self.known[stem]
+                found[word] = ids + self.marks[word[-1]]
+        self.known.update((w, i) for w, i in found.items() if len(w) <= LONGEST)
+        return {w: found[w] if w in found else self.known[w] for w in words}
 
 
 @lru_cache(maxsize=2)
