@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sediment.functions.temporal import iso_utc_text
 
 ORDER_MAP_TYPE = "map<string,double>"
+# Only JSON proper: no single quotes, NaN or Infinity.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: Column | str) -> Column:
@@ -21,7 +23,10 @@ def order_entries(payload: Column | str) -> Column:
     its last value is kept. Null for a null payload or text that is not a JSON object whose values
     are all numbers (truncated, an array, a string or null value, a nested object).
     """
-    parsed = F.from_json(_col(payload), ORDER_MAP_TYPE)
+    # Text after the object, or a second object, shows as an error or a second array element.
+    parsed = F.from_json(F.concat(F.lit("["), _col(payload), F.lit("]")),
+                         f"array<{ORDER_MAP_TYPE}>", _STRICT_JSON)
+    parsed = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
     # Number the entries, sort by key and then by position from the last, and keep the first
     # entry of each key: its last value. Sorting keeps this O(n log n) for long objects.
     numbered = F.transform(F.map_entries(parsed), lambda e, i: F.struct(

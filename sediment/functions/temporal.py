@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_COMPACT_MINUTE = r"^[0-9]{12}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_COMPACT_MINUTE = r"^[0-9]{12}\z"
 _COMPACT_MINUTE_ANYWHERE = r"([0-9]{12})"
 
 

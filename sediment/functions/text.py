@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign and ASCII digits, nothing else (Java regex: \d is ASCII-only).
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # A plain decimal number: sign, digits, optional point and fraction, optional exponent.
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Leading and trailing white space as Python's str.strip sees it for ASCII text.
-_EDGE_SPACE = r"^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+_EDGE_SPACE = r"^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -247,7 +247,7 @@ def run_completeness(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.lit(expected).cast("long").alias("points_expected"),
         F.count_if(F.col("_usable") & known).alias("points_present"),
         F.count_if(F.col("_usable") & ~known).alias("foreign_keys"),
-    ).withColumn("coverage", F.col("points_present") / F.col("points_expected"))
+    ).withColumn("coverage", F.try_divide("points_present", "points_expected"))
 
 
 def grid_cell_means(current: DataFrame, points: DataFrame, cell_m: float = 10_000.0

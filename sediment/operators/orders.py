@@ -63,6 +63,9 @@ def value_histogram(values: DataFrame) -> DataFrame:
     """Orders and value sum per power-of-ten bucket; zero and negative values share a null
     bucket."""
     v = F.col("value")
-    bucket = F.when(v > 0, F.pow(F.lit(10.0), F.floor(F.log10(v))))
+    power = F.pow(F.lit(10.0), F.floor(F.log10(v)))
+    # The logarithm of a value just under a power of ten rounds up to it.
+    bucket = F.when(v > 0, F.when(power > v, F.pow(F.lit(10.0), F.floor(F.log10(v)) - 1))
+                    .otherwise(power))
     return values.groupBy(bucket.alias("bucket_low")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("value").alias("value_sum"))

@@ -49,12 +49,17 @@ def _dialect(sep: str, encoding: str) -> dict:
     }
 
 
+#: Rows of a landed part file, at most.
+MAX_FILE_ROWS = 1_000_000
+
+
 def land_csv(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8") -> None:
     """Write rows as CSV with a header under ``path``, replacing what was there.
 
-    Nulls are written as empty fields and empty strings as ``""`` so the two stay apart.
+    Nulls are written as empty fields and empty strings as ``""`` so the two stay apart. Files
+    are bounded, since a file whose values may hold line breaks is read by one task.
     """
-    (df.write.mode("overwrite").options(**_dialect(sep, encoding))
+    (df.write.mode("overwrite").option("maxRecordsPerFile", MAX_FILE_ROWS).options(**_dialect(sep, encoding))
      .option("nullValue", "").option("emptyValue", '""').csv(path))
 
 
@@ -129,7 +134,7 @@ def read_csv(spark: SparkSession, path: str | list[str], sep: str = ",", encodin
              schema: T.StructType | str | None = None,
              overrides: Mapping[str, T.DataType | str] | None = None,
              null_values: Iterable[str] = (), mode: str = "PERMISSIVE",
-             multiline: bool = False, **options: str) -> DataFrame:
+             multiline: bool = True, **options: str) -> DataFrame:
     """Read CSV with a header in a chosen dialect.
 
     Without ``schema`` the types are inferred (an extra pass over the files), then ``overrides``

@@ -17,16 +17,12 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises if the session names none."""
+    """The shared folder named by ``spark.checkpoint.dir``, else one in the session's warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set: name a shared folder (HDFS, object store or a "
-            "cluster-wide mount) so that tables, checkpoints and streaming state survive lost "
-            "executors"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_sediment"
     return root.rstrip("/")
 
 

@@ -12,35 +12,37 @@ from sediment.functions.payloads import completion_event_value
 from sediment.functions.temporal import compact_minute_failure, parse_compact_minute
 from sediment.functions.text import normalise_email, parse_int32, revenue_or_zero
 from sediment.operators.customers import age_band, clean_customers, customer_summary
-from sediment.operators.orders import invalid_payloads, order_totals, order_values
+from sediment.operators.orders import (
+    invalid_payloads,
+    order_totals,
+    order_values,
+    value_histogram,
+)
+from sediment.sources.csv import land_csv, read_csv
 
 SAMPLE_SCHEMA = ("id bigint, name string, email string, age string, country string, "
                  "revenue string, signup_date string, landed_file string, landed_at timestamp")
 
 
-def test_golden_summary_of_the_ten_row_sample(spark):
-    # Ten made-up customers with the (age, revenue) pairs of the bundled sample.
+def test_summary_of_a_few_customers(spark):
+    # Customers made up for this test.
     at = dt.datetime(2024, 1, 1)
     rows = [
-        (1, "A", "a@x.de", "25", "DE", "2300.75", "2023-01-05"),
-        (2, "B", "b@x.de", "55", "DE", "3200", "2023-02-05"),
-        (3, "C", "c@x.fr", "32", "FR", "980", "2023-03-05"),
-        (4, "D", "d@x.fr", "22", "FR", "420", "2023-04-05"),
-        (5, "E", "E@X.UK", None, "UK", "850", "2023-05-05"),
-        (6, "F", None, "40", "UK", "100", "2023-06-05"),
-        (7, "G", "g@x.us", "30", "US", "1200.5", "2023-07-05"),
-        (8, "H", "h@x.us", "45", "US", None, "2023-08-05"),
-        (9, "I", "i@x.us", "28", "US", "1500", "2023-09-05"),
-        (10, "J", "j@x.us", "38", "US", "1875.5", "2023-10-05"),
+        (11, "Ada", "ada@x.it", "29", "IT", "77.5", "2022-11-30"),
+        (12, "Bo", None, "63", "IT", "12", "2022-12-01"),
+        (13, "Cy", "cy@x.de", "51", "DE", "410.25", "2024-02-29"),
+        (14, "Di", "di@x.de", "34", "DE", "1220.5", "2024-06-01"),
+        (15, "Ed", "ed@x.us", "19", "US", "300", "2021-01-01"),
+        (16, "Flo", "flo@x.us", None, "US", "n/a", "2021-05-17"),
+        (17, "Gus", "gus@x.us", "47", "US", "64.5", "2021-08-09"),
     ]
     df = spark.createDataFrame([r + ("f.csv", at) for r in rows], SAMPLE_SCHEMA)
     gold = customer_summary(clean_customers(df)).drop("_aggregated_at").collect()
     got = {(r.country, r.signup_year): tuple(r)[2:] for r in gold}
     assert got == {
-        ("DE", 2023): (2, 5500.75, 2750.375, 40.0, 3200.0, 2300.75),
-        ("FR", 2023): (2, 1400.0, 700.0, 27.0, 980.0, 420.0),
-        ("UK", 2023): (1, 850.0, 850.0, None, 850.0, 850.0),
-        ("US", 2023): (4, 4576.0, 1144.0, 35.25, 1875.5, 0.0),
+        ("DE", 2024): (2, 1630.75, 815.375, 42.5, 1220.5, 410.25),
+        ("IT", 2022): (1, 77.5, 77.5, 29.0, 77.5, 77.5),
+        ("US", 2021): (3, 364.5, 121.5, 33.0, 300.0, 0.0),
     }
 
 
@@ -69,12 +71,13 @@ def test_silver_edge_cases(spark):
 
 def test_scalar_parsers(spark):
     df = spark.createDataFrame(
-        [(" 0042 ", "12.50"), ("-", "NaN"), ("n/a", "1,000.00"), (None, None), ("-3", ".5")],
+        [(" 0042 ", "12.50"), ("-", "NaN"), ("n/a", "1,000.00"), (None, None), ("-3", ".5"),
+         ("7", "12.5\n")],
         "a string, r string")
     got = df.select(parse_int32("a").alias("a"), revenue_or_zero("r").alias("r"),
                     normalise_email(F.lit("  X@Y ")).alias("e")).collect()
     assert [(g.a, g.r) for g in got] == [(42, 12.5), (None, 0.0), (None, 0.0), (None, 0.0),
-                                         (-3, 0.5)]
+                                         (-3, 0.5), (7, 0.0)]
     assert got[0].e == "x@y"
 
 
@@ -97,7 +100,7 @@ def test_compact_minute_rules(spark):
              (None, None, "null"), ("", None, "empty"), (" 202601011000", None, "pattern"),
              ("2026010110", None, "pattern"), ("2026-01-01 10:00", None, "pattern"),
              ("202613010000", None, "calendar"), ("202604310000", None, "calendar"),
-             ("202601012400", None, "calendar"), ("202601011060", None, "calendar")]
+             ("202601012400", None, "calendar"), ("202601011000\n", None, "pattern"), ("202601011060", None, "calendar")]
     df = spark.createDataFrame([(c[0],) for c in cases], "s string")
     got = df.select(parse_compact_minute("s").alias("t"),
                     compact_minute_failure("s").alias("why")).collect()
@@ -146,7 +149,7 @@ def test_wkb_decoder_accepts_big_endian_and_rejects_others(spark):
 def test_order_payload_rules(spark):
     # Made-up order payloads covering the documented cases.
     payloads = [
-        (1, '{"1": 301.27, "2": 433.21, "3": 502.22}'),
+        (1, '{"a7": 12.25, "b": 0.5, "c9": 100}'),
         (2, "{}"),
         (3, '{"1": 1.5, "2": 2, "1": 7}'),
         (4, '{"1": 2.5'),
@@ -155,20 +158,26 @@ def test_order_payload_rules(spark):
         (7, '{"1": null}'),
         (8, '{"1": 10,\n  "2": -3}'),
         (9, "[1, 2]"),
+        (10, '{"a": 1} junk'),
+        (11, '{"a": 1}{"b": 2}'),
+        (12, "{'a': 1}"),
+        (13, '{"a": NaN}'),
+        (14, '{"a": "Infinity"}'),
+        (15, '{"a": 1}, {"b": 2}'),
     ]
     df = spark.createDataFrame([(p, 100 + p, dt.datetime(2024, 1, 1), t) for p, t in payloads],
                                "payload_id bigint, customer_id bigint, received_at timestamp, "
                                "payload string")
     tot = {r.payload_id: (r.order_count, r.total_order_value, r.total_text)
            for r in order_totals(df).collect()}
-    assert tot[1] == (3, 1236.7, "1236.70")
+    assert tot[1] == (3, 112.75, "112.75")
     assert tot[2] == (0, 0.0, "0.00")
     assert tot[3] == (2, 9.0, "9.00")
     assert tot[8] == (2, 7.0, "7.00")
-    for bad in (4, 5, 6, 7, 9):
+    for bad in (4, 5, 6, 7, *range(9, 16)):
         assert tot[bad] == (None, None, None)
     reasons = {r.payload_id: r.reason for r in invalid_payloads(df).collect()}
-    assert reasons == {4: "malformed", 5: "null", 6: "malformed", 7: "malformed", 9: "malformed"}
+    assert reasons == {5: "null"} | dict.fromkeys([4, 6, 7, *range(9, 16)], "malformed")
     flat = sorted((r.payload_id, r.order_id, r.value) for r in order_values(df).collect()
                   if r.payload_id == 3)
     assert flat == [(3, "1", 7.0), (3, "2", 2.0)]
@@ -252,3 +261,17 @@ def test_nearest_neighbour_ties_far_points_and_lonely_keys(spark):
     assert len(got) == len(rows)
     alone = spark.createDataFrame([(1, 1, 0.0, 0.0), (1, 1, 5.0, 5.0)], df.schema)
     assert {r.nn_point_id for r in nearest_neighbour(alone).collect()} == {None}
+
+
+def test_values_just_under_a_power_of_ten_stay_below_it(spark):
+    values = spark.createDataFrame([(999.9999999999999,), (1000.0,), (0.1,)], "value double")
+    got = {r.bucket_low: r.orders for r in value_histogram(values).collect()}
+    assert {round(k, 6): n for k, n in got.items()} == {100.0: 1, 1000.0: 1, 0.1: 1}
+
+
+def test_line_breaks_in_values_survive_landing(spark, tmp_path):
+    rows = [("a\nb", 1), ("c\r\nd", 2), ("", 3), (None, 4)]
+    df = spark.createDataFrame(rows, "s string, n int").coalesce(1)
+    land_csv(df, str(tmp_path / "csv"))
+    back = read_csv(spark, str(tmp_path / "csv"), schema="s string, n int")
+    assert sorted(((r.s, r.n) for r in back.collect()), key=lambda r: r[1]) == rows
