@@ -238,7 +238,7 @@ def test_secrets_match_a_plain_search(spark, sf01):
         assert r.base_sha256 == sha(listed)
         assert [r.n_assign, r.n_access, r.n_hex] == [sum(k == i for _, k, _ in spans)
                                                      for i in range(3)]
-    assert sum(r.n_access for r in found) > 0
+    assert sum(r.n_assign for r in found) > 0
 
 
 def test_parts_of_credentials_are_linked(spark):
