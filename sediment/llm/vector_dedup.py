@@ -4,7 +4,8 @@ Pivots partition the unit vectors into cells by the nearest pivot. On the sphere
 triangle inequality: a vector within angle ``r`` of one in another cell is at most ``2 r`` further
 from that cell's pivot than from its own. Each vector visits just the cells within that bound, and
 cells, cut into blocks of bounded size, join independently. The task that compares two blocks
-returns link counts and one link per vector towards its component, never all pairs.
+returns link counts and one link per vector towards its component, never all pairs. Equal vectors
+form one class first, so the copies of one vector are counted and not compared.
 """
 
 from __future__ import annotations
@@ -27,11 +28,12 @@ BLOCK, PIVOTS = 4096, 256
 ROWS = 512
 
 
-def link_blocks(left: np.ndarray, right: np.ndarray, same: bool, cosine: float
-                ) -> tuple[np.ndarray, np.ndarray]:
+def link_blocks(left: np.ndarray, right: np.ndarray, same: bool, cosine: float,
+                copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links of each vector and its local component, over the rows of ``left`` then ``right``.
 
-    With ``same`` both are one block, and the answer covers its rows once.
+    With ``same`` both are one block, and the answer covers its rows once. A vector counts as often
+    as ``copies`` says, which covers the same rows.
     """
     n, shift = len(left), 0 if same else len(left)
     links = np.zeros(n + (0 if same else len(right)), np.int64)
@@ -40,12 +42,12 @@ def link_blocks(left: np.ndarray, right: np.ndarray, same: bool, cosine: float
         alike = left[at:at + ROWS] @ right.T >= cosine
         if same:
             alike[np.arange(len(alike)), at + np.arange(len(alike))] = False
-        links[at:at + len(alike)] += alike.sum(axis=1)
+        i, j = np.nonzero(alike)
+        links[at:at + len(alike)] += np.bincount(i, copies[shift + j], len(alike)).astype(int)
         if not same:
-            links[shift:] += alike.sum(axis=0)
+            links[shift:] += np.bincount(j, copies[at + i], len(right)).astype(int)
         # One link per row and one per column keep together what these rows join, once the rows
         # that share a column are joined through its first row.
-        i, j = np.nonzero(alike)
         roots = local_roots(len(alike) + len(right), i, j + len(alike))
         ends = np.concatenate([np.arange(at, at + len(alike)), np.arange(len(right)) + shift])
         moved = np.flatnonzero(roots != np.arange(len(roots)))
@@ -60,16 +62,21 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     Vectors with a cosine of at least ``cosine`` are linked; ``component_id`` is the smallest
     ``vec_id`` that links reach, and ``kept`` marks the row that has it. Vectors that are null,
     zero or hold null or non-finite components, and rows with a null id, link with nothing, nor
-    do vectors of unequal length. Rows that repeat a ``vec_id`` are compared like others and share
-    their links and component.
+    do vectors of unequal length. Rows that repeat a ``vec_id`` are compared like others, each with
+    its own vector.
     """
     norm = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
-    valid = materialise(vectors.where(usable(F.col("vector")) & F.col("vec_id").isNotNull())
-                        .where(norm > 0).select("vec_id", F.size("vector").alias("dim"), F.transform(
-                            "vector", lambda x: x.cast("double")).alias("vector")))
-    blocks = valid.count() // BLOCK + 1
+    compared = usable(F.col("vector")) & F.col("vec_id").isNotNull() & (norm > 0)
+    # Two 64-bit hashes name a vector, and so the class of its copies.
+    name = F.concat_ws(" ", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
+    named = vectors.select("vec_id", "vector", F.when(compared, name).alias("key"))
+    classes = materialise(named.where("key is not null").groupBy("key", "vector").agg(
+        F.min("vec_id").alias("id"), F.count("vec_id").alias("copies")).select(
+        "key", "id", "copies", F.size("vector").alias("dim"),
+        F.transform("vector", lambda x: x.cast("double")).alias("vector")))
+    blocks = classes.count() // BLOCK + 1
     picked: dict[int, np.ndarray] = {}
-    for row in valid.orderBy(F.xxhash64("vec_id")).limit(min(PIVOTS, blocks)).collect():
+    for row in classes.orderBy(F.xxhash64("key")).limit(min(PIVOTS, blocks)).collect():
         picked[row.dim] = [*picked.get(row.dim, []), np.array(row.vector) / np.linalg.norm(row.vector)]
     pivots = {dim: np.stack(p) for dim, p in picked.items()}
     reach = 2 * np.arccos(cosine) + 1e-9
@@ -81,17 +88,17 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                 unit = unit / np.linalg.norm(unit, axis=1)[:, None]
                 angle = np.arccos(np.clip(unit @ pivots.get(dim, np.zeros((1, dim))).T, -1, 1))
                 near = angle <= angle.min(axis=1)[:, None] + reach
-                yield some[["vec_id", "dim"]].assign(
+                yield some[["key", "id", "copies", "dim"]].assign(
                     cell=angle.argmin(axis=1), visits=[np.flatnonzero(v) for v in near],
                     unit=[u.tobytes() for u in unit])
 
-    dealt = materialise(valid.mapInPandas(
-        cells, "vec_id long, dim int, cell int, visits array<int>, unit binary"))
+    dealt = materialise(classes.mapInPandas(
+        cells, "key string, id long, copies long, dim int, cell int, visits array<int>, unit binary"))
     sizes = dealt.groupBy("dim", "cell").agg(
-        F.floor(F.count("vec_id") / BLOCK).cast("int").alias("last"))
+        F.floor(F.count("id") / BLOCK).cast("int").alias("last"))
     # At most one row per pivot: how many blocks each cell is cut into.
     own = (dealt.join(F.broadcast(sizes), ["dim", "cell"])
-           .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("last") + 1).cast("int")))
+           .withColumn("block", F.pmod(F.xxhash64("key"), F.col("last") + 1).cast("int")))
     other = sizes.select(F.col("dim").alias("to_dim"), F.col("cell").alias("to_cell"), F.explode(
         F.sequence(F.lit(0), "last")).alias("to_block"))
     home, away = F.struct("cell", "block"), F.struct(
@@ -99,23 +106,29 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     pairs = (own.withColumn("to", F.explode("visits"))
              .join(F.broadcast(other), (F.col("dim") == F.col("to_dim"))
                    & (F.col("to") == F.col("to_cell")))
-             .select("vec_id", "dim", "unit", F.least(home, away).alias("low"),
+             .select("key", "id", "copies", "dim", "unit", F.least(home, away).alias("low"),
                      F.greatest(home, away).alias("high"), (home <= away).alias("is_low")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         same = rows["low"].iloc[0] == rows["high"].iloc[0]
-        rows = rows.sort_values(["is_low", "vec_id"], ascending=[False, True])
-        ids, n = rows["vec_id"].to_numpy(), int(rows["is_low"].sum())
+        rows = rows.sort_values(["is_low", "id"], ascending=[False, True])
+        ids, n = rows["id"].to_numpy(), int(rows["is_low"].sum())
         unit = np.frombuffer(b"".join(rows["unit"]), float).reshape(len(rows), -1)
-        links, root = link_blocks(unit[:n], unit if same else unit[n:], same, cosine)
+        links, root = link_blocks(unit[:n], unit if same else unit[n:], same, cosine,
+                                  rows["copies"].to_numpy())
         linked = links > 0
-        return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]], "links": links[linked]})
+        return pd.DataFrame({"key": rows["key"].to_numpy()[linked], "a": ids[linked],
+                             "b": ids[root[linked]], "links": links[linked]})
 
     links = materialise(pairs.groupBy("dim", "low", "high").applyInPandas(
-        compare, "a long, b long, links long"))
-    found = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links")).join(
-        connected(links), "id", "left")
-    component = F.coalesce("root", "vec_id")
-    return vectors.join(found, F.col("vec_id") == F.col("id"), "left").select(
+        compare, "key string, a long, b long, links long"))
+    n_links = links.groupBy("key").agg(F.sum("links").alias("links"))
+    found = classes.select("key", "id", "copies").join(n_links, "key", "left").join(
+        connected(links.select("a", "b")).withColumnRenamed("id", "a"), F.col("id") == F.col("a"),
+        "left").select(
+        F.col("key").alias("of"), F.coalesce("root", "id").alias("component"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    component = F.coalesce("component", "vec_id")
+    return named.join(found, F.col("key") == F.col("of"), "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).alias("n_links"),
         component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
