@@ -12,7 +12,7 @@ from sediment.functions.temporal import (
     parse_compact_minute,
     parse_iso_date,
     utc_date,
-    utc_instant_of_ntz,
+    utc_wall_clock,
     utc_month_start,
 )
 from sediment.functions.text import (
@@ -25,6 +25,6 @@ from sediment.functions.text import (
 __all__ = [
     "compact_minute_failure", "completion_event_value", "entries_total", "iso_utc_text",
     "normalise_email", "order_entries", "parse_compact_minute", "parse_int32", "parse_iso_date",
-    "parse_plain_decimal", "revenue_or_zero", "two_decimals", "utc_date", "utc_instant_of_ntz",
+    "parse_plain_decimal", "revenue_or_zero", "two_decimals", "utc_date", "utc_wall_clock",
     "utc_month_start",
 ]

@@ -60,14 +60,13 @@ def ntz_epoch_micros(c: Column | str) -> Column:
     )
 
 
-def utc_instant_of_ntz(c: Column | str) -> Column:
-    """Read a zone-less timestamp as a UTC wall-clock time and return the instant."""
-    return F.timestamp_micros(ntz_epoch_micros(c))
-
-
-def epoch_seconds(ts: Column | str) -> Column:
-    """Seconds since the epoch of an instant (``timestamp``), with microseconds, as double."""
-    return F.unix_micros(_col(ts)) / F.lit(1_000_000.0)
+def utc_wall_clock(ts: Column | str) -> Column:
+    """The UTC wall-clock time of an instant, as a zone-less timestamp."""
+    day, micros = utc_date(ts), F.pmod(F.unix_micros(_col(ts)), F.lit(86_400_000_000))
+    minutes = F.floor(micros / F.lit(60_000_000)).cast("int")
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day), F.floor(minutes / 60).cast("int"),
+        minutes % 60, ((micros % F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(16,6)"))
 
 
 def utc_date(ts: Column | str) -> Column:

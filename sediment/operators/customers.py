@@ -2,8 +2,8 @@
 
 Country is skewed (one country holds about a third of the rows). Every per-country result is a
 ``groupBy`` aggregate, which Spark computes partially on the map side before shuffling, so the
-hot country costs one small partial row per task. Ranking inside a country is done in two
-phases over salted sub-groups (see :func:`top_revenue`).
+hot country costs one small partial row per task. Ranking inside a country keeps the best few
+rows of each task before they are shuffled (see :func:`top_revenue`).
 """
 
 from __future__ import annotations
@@ -145,26 +145,16 @@ def email_conflicts(silver: DataFrame) -> DataFrame:
     )
 
 
-def top_revenue(silver: DataFrame, k: int = 10, salt_buckets: int = 64) -> DataFrame:
+def top_revenue(silver: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` ids with the highest revenue per country (ties to the smaller id).
 
-    A customer's revenue in a country is its largest revenue there. Ranking runs in two phases:
-    first inside ``salt_buckets`` hash sub-groups of each country, keeping each sub-group's top
-    ``k``, then over the at most ``k * salt_buckets`` survivors per country, so no task ranks
-    all of a large country's customers.
+    A customer's revenue in a country is its largest revenue there. The limit on the rank lets
+    Spark keep ``k`` rows per country in each task before the ranking, so no task ranks all of a
+    large country's customers.
     """
-    # One exchange on (country, salt) serves the per-customer maximum and the first ranking.
-    salted = (silver.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(salt_buckets)))
-              .repartition("country", "_salt"))
-    per_id = salted.groupBy("country", "_salt", "id").agg(F.max("revenue").alias("revenue"))
-    order = [F.col("revenue").desc(), F.col("id").asc()]
-    local = (per_id
-             .withColumn("_r", F.row_number().over(
-                 Window.partitionBy("country", "_salt").orderBy(*order)))
-             .where(F.col("_r") <= k))
-    ranked = local.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("country").orderBy(*order)))
-    return ranked.where(F.col("rank") <= k).select(
+    per_id = silver.groupBy("country", "id").agg(F.max("revenue").alias("revenue"))
+    order = Window.partitionBy("country").orderBy(F.col("revenue").desc(), F.col("id").asc())
+    return per_id.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "country", F.col("rank").cast("int").alias("rank"), "id", "revenue")
 
 
@@ -240,52 +230,61 @@ DIMENSION_COLUMNS = ("id", "name", "email", "age", "country", "revenue", "signup
                      "signup_year", "signup_month", "landed_at", "first_landed_at", "versions")
 
 
-def _dimension_rows(silver: DataFrame) -> DataFrame:
-    # One candidate per id from a batch of silver rows. The struct order is the tie rule:
-    # latest landed_at, then greatest email, revenue, name (nulls lowest), then the rest.
+def dimension_changes(silver: DataFrame) -> DataFrame:
+    """What a batch of silver customers says about each id: its latest row, its first landing and
+    how many rows it has."""
+    # The struct order is the tie rule: latest landed_at, then greatest email, revenue, name
+    # (nulls lowest), then the rest.
     pick = F.struct("landed_at", "email", "revenue", "name", "age", "country", "signup_date",
                     "signup_year", "signup_month")
     return silver.groupBy("id").agg(
-        F.max(pick).alias("_cur"),
+        F.max(pick).alias("latest"),
         F.min("landed_at").alias("first_landed_at"),
         F.count(F.lit(1)).alias("versions"),
     )
 
 
-def _dimension_as_candidates(dim: DataFrame) -> DataFrame:
-    pick = F.struct("landed_at", "email", "revenue", "name", "age", "country", "signup_date",
-                    "signup_year", "signup_month")
-    return dim.select("id", pick.alias("_cur"), "first_landed_at", "versions")
+def customer_dimension(changes: DataFrame) -> DataFrame:
+    """One current row per id from the :func:`dimension_changes` of any number of batches.
 
+    A maximum, a minimum and a sum give the row, so neither the order of the batches nor the way
+    rows are split into them matters.
+    """
+    merged = changes.groupBy("id").agg(
+        F.max("latest").alias("latest"), F.min("first_landed_at").alias("first_landed_at"),
+        F.sum("versions").alias("versions"))
+    return merged.select(
+        "id", "latest.name", "latest.email", "latest.age", "latest.country", "latest.revenue",
+        "latest.signup_date", "latest.signup_year", "latest.signup_month", "latest.landed_at",
+        "first_landed_at", "versions")
 
-def merge_dimension(current: DataFrame | None, batch_silver: DataFrame) -> DataFrame:
-    """Upsert a batch of silver customers into the customer dimension.
 
-    The dimension holds one current row per id: the row with the latest ``landed_at`` (ties:
-    greatest email, revenue, name). ``versions`` counts silver rows seen for the id and
-    ``first_landed_at`` is its earliest landing. Batches must be applied in landing order and
-    must not repeat rows already merged (:func:`unmerged_rows` filters them); then merging batch
-    by batch gives the same table as one merge of everything.
-    """
-    cand = _dimension_rows(batch_silver)
-    if current is not None:
-        cand = _dimension_as_candidates(current).unionByName(cand).groupBy("id").agg(
-            F.max("_cur").alias("_cur"),
-            F.min("first_landed_at").alias("first_landed_at"),
-            F.sum("versions").alias("versions"),
-        )
-    return cand.select(
-        "id", "_cur.name", "_cur.email", "_cur.age", "_cur.country", "_cur.revenue",
-        "_cur.signup_date", "_cur.signup_year", "_cur.signup_month", "_cur.landed_at",
-        "first_landed_at", F.col("versions").cast("long").alias("versions"),
-    )
+#: Columns whose change opens a new version of a customer; the order breaks ties between rows.
+TRACKED = ("email", "revenue", "name", "age", "country", "signup_date")
+HISTORY_COLUMNS = ("id", "version", "name", "email", "age", "country", "revenue", "signup_date",
+                   "valid_from", "valid_to")
 
 
-def unmerged_rows(batch_silver: DataFrame, merged_through: dt.datetime | None) -> DataFrame:
-    """Rows of a batch that landed after the dimension's latest landing (re-runs are no-ops)."""
-    if merged_through is None:
-        return batch_silver
-    return batch_silver.where(F.col("landed_at") > F.lit(merged_through).cast("timestamp"))
+def customer_states(silver: DataFrame) -> DataFrame:
+    """Each id's state at each landing: of several rows the greatest in :data:`TRACKED`."""
+    return silver.groupBy("id", "landed_at").agg(F.max(F.struct(*TRACKED)).alias("state"))
+
+
+def customer_history(states: DataFrame) -> DataFrame:
+    """Versions of each customer with the time they were valid, from the :func:`customer_states`
+    of any number of batches.
+
+    A state that differs from the one before opens a version and closes the last one, also when
+    old values return.
+    """
+    states = states.groupBy("id", "landed_at").agg(F.max("state").alias("state"))
+    in_time = Window.partitionBy("id").orderBy("landed_at")
+    opens = F.lag("state").over(in_time).isNull() | ~F.lag("state").over(in_time).eqNullSafe(
+        F.col("state"))
+    versions = states.withColumn("opens", opens).where("opens").select(
+        "id", F.row_number().over(in_time).cast("int").alias("version"), "state.*",
+        F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(in_time).alias("valid_to"))
+    return versions.select(*HISTORY_COLUMNS)
 
 
 def late_rows(rows: DataFrame, late_after_days: int = 30) -> DataFrame:
@@ -329,3 +328,14 @@ def order_cohorts(dimension: DataFrame, order_totals: DataFrame) -> DataFrame:
         F.coalesce(F.sum("payloads"), F.lit(0)).cast("long").alias("payloads"),
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("order_value"),
     )
+
+
+def orders_as_of(order_totals: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per order payload with the version of its customer valid at ``received_at``; the
+    version columns are null for unknown customers and before their first version."""
+    versions = history.select("id", "version", "valid_from", "valid_to", "country")
+    valid = ((F.col("customer_id") == F.col("id")) & (F.col("received_at") >= F.col("valid_from"))
+             & (F.col("valid_to").isNull() | (F.col("received_at") < F.col("valid_to"))))
+    return order_totals.join(versions, valid, "left").select(
+        "payload_id", "customer_id", "received_at", "total_order_value", "version", "valid_from",
+        "country")

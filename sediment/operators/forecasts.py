@@ -18,6 +18,7 @@ from sediment.functions.temporal import (
     compact_minute_failure,
     ntz_epoch_micros,
     parse_compact_minute,
+    utc_wall_clock,
 )
 from sediment.operators.cleaning import LINEAGE_COLUMNS, with_lineage
 from sediment.operators.joins import broadcast_if_small, null_safe_join
@@ -70,17 +71,6 @@ def latest_per_key(silver: DataFrame) -> DataFrame:
             .select(*FORECAST_KEY, "_p.value", "_p.run_time", "_p.landed_at"))
 
 
-def merge_latest(current: DataFrame | None, batch_silver: DataFrame) -> DataFrame:
-    """Merge a batch into the current-forecast rows. The rule is a maximum per key, so the
-    result does not depend on how the input is split into batches, and re-applying a batch
-    changes nothing."""
-    fresh = latest_per_key(batch_silver)
-    if current is None:
-        return fresh
-    return latest_per_key(
-        current.select(*CURRENT_COLUMNS).unionByName(fresh.select(*CURRENT_COLUMNS)))
-
-
 def gold_denormalised(silver: DataFrame, points: DataFrame) -> DataFrame:
     """Forecasts left-joined to point metadata on (point_id, point_type_id), nulls matching.
 
@@ -346,3 +336,49 @@ def layer_reconcile(rows: DataFrame, parameters: DataFrame, points: DataFrame) -
         .cast("long").alias("gold_rows"),
         F.count_if(listed & F.col("_n").isNull()).alias("unmatched_rows"),
     )
+
+
+def frost_periods(current: DataFrame, parameter: str = "tair2m_h1") -> DataFrame:
+    """Longest unbroken series of hours below zero per point, from the current forecast.
+
+    Only whole hours count. A missing hour, a null or a NaN ends a period.
+    """
+    hour = ntz_epoch_micros("date") / F.lit(3_600_000_000)
+    frost = (current.where((F.col("parameter_code") == parameter) & valid_value()
+                           & (F.col("value") < 0))
+             .withColumn("_hour", hour).where(F.col("_hour") == F.floor("_hour")))
+    # Hours that follow each other keep the same distance from their row number.
+    number = F.row_number().over(Window.partitionBy(*POINT_KEYS).orderBy("_hour"))
+    return (frost.withColumn("_period", F.col("_hour") - number)
+            .groupBy(*POINT_KEYS, "_period")
+            .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+                 F.count(F.lit(1)).alias("hours"), F.min("value").alias("min_value"))
+            .drop("_period"))
+
+
+def delivery_completeness(manifests: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per run: which files of its latest manifest have landed, which are missing, and how many
+    landed unannounced."""
+    manifests = (manifests.groupBy(utc_wall_clock("run_at").alias("run_time"))
+                 .agg(F.max(F.struct("issued_at", "manifest_id", "files")).alias("m"))
+                 .select("run_time", "m.manifest_id", "m.files"))
+    expected = manifests.select("run_time", F.explode("files").alias("file_name")).where(
+        F.col("file_name").isNotNull()).distinct()
+    landed = tag_forecast_rows(rows.select("file_name").distinct()).select("file_name", "run_time")
+    delivered = expected.join(landed.select("file_name", F.lit(True).alias("landed")), "file_name",
+                              "left")
+    unexpected = landed.where(F.col("run_time").isNotNull()).join(
+        expected, ["run_time", "file_name"], "left_anti")
+    files = delivered.select(
+        "run_time", "file_name", F.when(F.col("landed"), "delivered").otherwise("missing")
+        .alias("state")).unionByName(unexpected.withColumn("state", F.lit("unexpected")))
+    both = manifests.select("run_time", "manifest_id").unionByName(files, allowMissingColumns=True)
+    counted = both.groupBy("run_time").agg(
+        F.max("manifest_id").alias("manifest_id"),
+        F.count_if(F.col("state").isin("delivered", "missing")).alias("expected_files"),
+        F.count_if(F.col("state") == "delivered").alias("delivered_files"),
+        F.count_if(F.col("state") == "missing").alias("missing_files"),
+        F.sort_array(F.collect_list(F.when(F.col("state") == "missing", F.col("file_name"))))
+        .alias("missing_list"),
+        F.count_if(F.col("state") == "unexpected").alias("unexpected_files"))
+    return counted.withColumn("completeness", F.try_divide("delivered_files", "expected_files"))

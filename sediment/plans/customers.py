@@ -20,7 +20,6 @@ from sediment.operators.orders import order_totals
 from sediment.operators.runs import completion_events
 from sediment.sinks.outbox import append_events
 from sediment.sinks.tables import (
-    materialise,
     overwrite_partitions,
     read_table,
     replace_table,
@@ -187,7 +186,7 @@ def customer_email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_top_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest-revenue customers of each country (skew-safe two-phase ranking)."""
+    """The ten highest-revenue customers of each country."""
     return C.top_revenue(silver_rows(spark, data_dir))
 
 
@@ -223,46 +222,70 @@ def landing_ranges(rows: DataFrame, batches: int) -> list[tuple]:
     return list(zip(edges[:-1], edges[1:]))
 
 
-DIMENSION_BUCKETS = 64
+def upsert_dimension(ws: Workspace, batch_silver: DataFrame, batch: str) -> DataFrame:
+    """Merge a batch of silver customers into ``customer_dim`` and return the current dimension.
 
-
-def upsert_dimension(ws: Workspace, batch_silver: DataFrame, buckets: int = DIMENSION_BUCKETS
-                     ) -> int:
-    """Merge a batch of silver customers into ``customer_dim``.
-
-    The dimension is partitioned by a hash bucket of the id; a batch reads and rewrites only
-    the buckets of the ids it carries. Rows that landed at or before the dimension's latest
-    landing are skipped, so re-running a batch changes nothing. Merged buckets are staged
-    before they replace the old ones, because a table cannot be overwritten from a plan that
-    reads it.
+    The table keeps one reduced row per id and batch, in a partition named ``batch``. A merge
+    writes that partition alone, so its cost follows the batch and not the dimension; loading a
+    batch again replaces what it said before, and late batches are as good as early ones.
     """
-    spark = ws.spark
     name = ws.table("customer_dim")
-    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-    if not spark.catalog.tableExists(name):
-        merged = C.merge_dimension(None, batch_silver)
-        return replace_table(merged.withColumn("_bucket", bucket), name, ["_bucket"])
-    current = read_table(spark, name)
-    merged_through = current.agg(F.max("landed_at")).first()[0]
-    fresh = C.unmerged_rows(batch_silver, merged_through).withColumn("_bucket", bucket)
-    touched = current.join(fresh.select("_bucket").distinct(), "_bucket", "left_semi")
-    merged = C.merge_dimension(touched.drop("_bucket"), fresh.drop("_bucket"))
-    return overwrite_partitions(materialise(merged.withColumn("_bucket", bucket)), name,
-                                ["_bucket"])
-
-
-def customer_dimension_upsert(spark: SparkSession, data_dir: str, batches: int = 1) -> DataFrame:
+    overwrite_partitions(C.dimension_changes(batch_silver).withColumn("_batch", F.lit(batch)),
+                         name, ["_batch"])
+    return C.customer_dimension(read_table(ws.spark, name))
+
+
+def landing_batches(silver: DataFrame, batches: int) -> list[tuple[str, DataFrame]]:
+    """Silver rows in ``batches`` landing-ordered parts, each with a name."""
+    return [(lo.isoformat(), silver.where((F.col("landed_at") >= F.lit(lo))
+                                          & (F.col("landed_at") < F.lit(hi))))
+            for lo, hi in landing_ranges(silver, batches)]
+
+
+def customer_dimension_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Build the customer dimension by upserting silver rows in landing-ordered batches."""
     ws = Workspace.create(spark, "medallion")
     silver = silver_rows(spark, data_dir)
-    for lo, hi in landing_ranges(silver, batches):
-        upsert_dimension(ws, silver.where((F.col("landed_at") >= F.lit(lo))
-                                          & (F.col("landed_at") < F.lit(hi))))
-    return read_table(spark, ws.table("customer_dim")).select(*C.DIMENSION_COLUMNS)
+    dimension = C.customer_dimension(C.dimension_changes(silver.limit(0)))
+    for name, part in landing_batches(silver, batches):
+        dimension = upsert_dimension(ws, part, name)
+    return dimension.select(*C.DIMENSION_COLUMNS)
+
+
+def load_history(ws: Workspace, batch_silver: DataFrame, batch: str) -> DataFrame:
+    """Add a batch of silver customers to ``customer_states`` and return all versions.
+
+    Like the dimension, the table has one partition per batch, so a late batch finds its place in
+    time and a repeated one changes nothing.
+    """
+    name = ws.table("customer_states")
+    overwrite_partitions(C.customer_states(batch_silver).withColumn("_batch", F.lit(batch)),
+                         name, ["_batch"])
+    return C.customer_history(read_table(ws.spark, name))
+
+
+def customer_dimension_history(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Every version of each customer with the time it was valid, from landing-ordered batches;
+    written to ``customer_history``."""
+    ws = Workspace.create(spark, "medallion")
+    silver = silver_rows(spark, data_dir)
+    history = C.customer_history(C.customer_states(silver.limit(0)))
+    for name, part in landing_batches(silver, batches):
+        history = load_history(ws, part, name)
+    replace_table(history, ws.table("customer_history"))
+    return read_table(spark, ws.table("customer_history"))
+
+
+def order_customer_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order payload with the customer version that was valid when it arrived, so order value
+    can be reported under the country of that time."""
+    history = C.customer_history(C.customer_states(silver_rows(spark, data_dir)))
+    totals = order_totals(read_input(spark, data_dir, "order_payloads"))
+    return C.orders_as_of(totals, history)
 
 
 def customer_order_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order payload totals per signup cohort of the customer dimension."""
-    dimension = C.merge_dimension(None, silver_rows(spark, data_dir))
+    dimension = C.customer_dimension(C.dimension_changes(silver_rows(spark, data_dir)))
     totals = order_totals(read_input(spark, data_dir, "order_payloads"))
     return C.order_cohorts(dimension, totals)

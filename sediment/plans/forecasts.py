@@ -19,7 +19,6 @@ from sediment.operators import forecasts as FC
 from sediment.operators.points import silver_points
 from sediment.operators.cleaning import with_lineage
 from sediment.sinks.tables import (
-    append_table,
     overwrite_partitions,
     overwrite_table,
     read_table,
@@ -164,21 +163,23 @@ def merge_current(ws: Workspace, batch_silver: DataFrame, table: str = "forecast
     """Merge a batch of silver forecasts into the current-forecast table.
 
     The table is partitioned by valid day. Only the days the batch touches are read back
-    (a semi-join, so dynamic partition pruning skips the rest), merged with the batch by the
-    latest-run rule and rewritten; other days stay as they are. Re-applying a batch changes
+    (a semi-join, so dynamic partition pruning skips the rest), joined to the reduced batch,
+    reduced again by the latest-run rule and rewritten; other days stay as they are. Re-applying a batch changes
     nothing.
     """
     spark = ws.spark
     name = ws.table(table)
+    valid_day = F.to_date("date")
     fresh = FC.latest_per_key(batch_silver)
     if not spark.catalog.tableExists(name):
-        return replace_table(fresh.withColumn("valid_day", F.to_date("date")), name,
-                             ["valid_day"])
-    days = fresh.select(F.to_date("date").alias("valid_day")).distinct()
+        return replace_table(fresh.withColumn("valid_day", valid_day), name, ["valid_day"])
+    fresh = materialise(fresh)
+    days = fresh.select(valid_day.alias("valid_day")).distinct()
     touched = read_table(spark, name).join(days, "valid_day", "left_semi")
     # The merged days are staged first: a table cannot be overwritten from a plan reading it.
-    merged = materialise(FC.merge_latest(touched, fresh).withColumn("valid_day", F.to_date("date")))
-    return overwrite_partitions(merged, name, ["valid_day"])
+    merged = FC.latest_per_key(touched.select(*FC.CURRENT_COLUMNS).unionByName(fresh))
+    return overwrite_partitions(materialise(merged.withColumn("valid_day", valid_day)), name,
+                                ["valid_day"])
 
 
 def run_time_ranges(silver: DataFrame, batches: int) -> list[tuple]:
@@ -192,7 +193,7 @@ def run_time_ranges(silver: DataFrame, batches: int) -> list[tuple]:
     return [(edges[i], edges[i + 1], i == batches - 1) for i in range(batches)]
 
 
-def forecast_latest_run_merge(spark: SparkSession, data_dir: str, batches: int = 1
+def forecast_latest_run_merge(spark: SparkSession, data_dir: str, batches: int = 3
                               ) -> DataFrame:
     """Merge the landed silver forecasts into ``forecast_current``, in ``batches`` consecutive
     run-time batches (the result does not depend on the split)."""
@@ -220,41 +221,34 @@ def load_incremental(ws: Workspace, rows: DataFrame, params: DataFrame, batch_da
     """Load landed forecasts into ``silver_forecast_incremental`` in landing order.
 
     Landings are grouped into batches of ``batch_days`` landing days. Each batch is written as
-    its own partition of the silver table, replaced as a whole when the write commits, and then
-    recorded in the ledger table ``forecast_loaded_batches`` with the latest landing it held.
-    A restart resumes with the batch holding the first landing after that mark and rewrites it
-    whole, so landings that arrived in a batch after it was loaded are picked up, and a batch
-    written but not recorded is written again: no row is lost or doubled. Returns the number of
-    batches loaded in this call.
+    its own partition of the silver table, replaced as a whole when the write commits. Then its
+    landings (file, time and rows) are recorded in the ledger ``forecast_loaded_landings``.
+    A batch is loaded when it holds a landing that the ledger lacks or knows with fewer rows, so
+    landings may appear in any order, and a batch written but not recorded is written again: no
+    row is lost or doubled. Returns the number of batches loaded in this call.
     """
     spark = ws.spark
-    table, ledger = ws.table("silver_forecast_incremental"), ws.table("forecast_loaded_batches")
-    loaded_through = (read_table(spark, ledger).agg(F.max("loaded_through")).first()[0]
-                      if spark.catalog.tableExists(ledger) else None)
-    todo = rows if loaded_through is None else rows.where(
-        F.col("landed_at") > F.lit(loaded_through))
-    first, last = todo.agg(F.min(landing_batch(batch_days)),
-                           F.max(landing_batch(batch_days))).first()
-    if first is None:
-        return 0
-    loaded = 0
-    for batch in range(first, last + 1):
-        if max_batches is not None and loaded >= max_batches:
-            break
-        # The whole batch as a landed_at range, so the scan skips row groups outside it.
-        lo = EPOCH + dt.timedelta(days=batch * batch_days)
-        hi = EPOCH + dt.timedelta(days=(batch + 1) * batch_days)
-        part = rows.where((F.col("landed_at") >= F.lit(lo)) & (F.col("landed_at") < F.lit(hi)))
-        through = part.agg(F.max("landed_at")).first()[0]
-        if through is None:
-            continue
+    table, ledger = ws.table("silver_forecast_incremental"), ws.table("forecast_loaded_landings")
+    landings = materialise(rows.groupBy("file_name", "landed_at").agg(
+        F.count(F.lit(1)).alias("row_count")).withColumn("batch", landing_batch(batch_days)))
+    todo = (landings.subtract(read_table(spark, ledger).select(*landings.columns))
+            if spark.catalog.tableExists(ledger) else landings)
+    # One number per period of landing days reaches the driver.
+    batches = [r[0] for r in todo.select("batch").distinct().orderBy("batch").collect()]
+    for batch in batches[:max_batches]:
+        if batch is None:
+            part = rows.where(F.col("landed_at").isNull())
+        else:
+            # The whole batch as a landed_at range, so the scan skips row groups outside it.
+            lo = EPOCH + dt.timedelta(days=batch * batch_days)
+            hi = lo + dt.timedelta(days=batch_days)
+            part = rows.where((F.col("landed_at") >= F.lit(lo)) & (F.col("landed_at") < F.lit(hi)))
         silver = FC.silver_forecasts(FC.bronze_forecasts(part, params))
         overwrite_partitions(silver.withColumn("_batch", F.lit(batch).cast("long")), table,
                              ["_batch"])
-        append_table(spark.createDataFrame([(batch, through)],
-                                           "batch long, loaded_through timestamp"), ledger)
-        loaded += 1
-    return loaded
+        overwrite_partitions(landings.where(F.col("batch").eqNullSafe(F.lit(batch).cast("long"))),
+                             ledger, ["batch"])
+    return len(batches[:max_batches])
 
 
 def forecast_incremental_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,8 +258,35 @@ def forecast_incremental_resume(spark: SparkSession, data_dir: str) -> DataFrame
     return read_table(spark, ws.table("silver_forecast_incremental")).select(*FC.SILVER_COLUMNS)
 
 
+# ---------------------------------------------------------------- snapshots
+
+#: The instant of the registered snapshot.
+SNAPSHOT_AT = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def forecast_current_by_point_snapshot(spark: SparkSession, data_dir: str,
+                                       as_of: dt.datetime = SNAPSHOT_AT) -> DataFrame:
+    """The current forecast as it stood at ``as_of``: from what had landed before, so a report can
+    be repeated later."""
+    landed = forecast_rows(spark, data_dir).where(F.col("landed_at") < F.lit(as_of))
+    silver = FC.silver_forecasts(FC.bronze_forecasts(landed, parameters(spark, data_dir)))
+    return FC.latest_per_key(silver).select(*FC.CURRENT_COLUMNS)
+
+
 # ---------------------------------------------------------------- analytics
 
+def forecast_frost_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken hours below zero in each point's current air temperature, for frost warnings."""
+    return FC.frost_periods(current_rows(spark, data_dir))
+
+
+def forecast_delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per forecast run: announced files that landed, those still missing, and files that nobody
+    announced."""
+    return FC.delivery_completeness(read_input(spark, data_dir, "forecast_manifests"),
+                                    forecast_rows(spark, data_dir))
+
+
 def forecast_run_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each run changed a point's forecast for a parameter and valid time against the previous
     run."""
@@ -274,9 +295,7 @@ def forecast_run_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_daily_point_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily count, minimum, maximum and mean of the current forecast per point and parameter."""
-    silver = FC.clustered(silver_rows(spark, data_dir), "point_id", "point_type_id",
-                          "parameter_code")
-    return FC.daily_point_stats(FC.latest_per_key(silver))
+    return FC.daily_point_stats(current_rows(spark, data_dir))
 
 
 def listed_codes(spark: SparkSession, data_dir: str) -> list[str]:

@@ -233,7 +233,7 @@ def test_top_revenue_is_exact_when_one_country_holds_most_rows(spark):
     rows += [("CH", i, float(i % 3)) for i in range(1, 8)] + [(None, 5, 1.0), (None, 6, 2.0)]
     df = spark.createDataFrame(rows, "country string, id bigint, revenue double")
     got = sorted((r.country or "", r.rank, r.id, r.revenue)
-                 for r in top_revenue(df, k=10, salt_buckets=16).collect())
+                 for r in top_revenue(df, k=10).collect())
     best = {}
     for c, i, v in rows:
         best[(c, i)] = max(v, best.get((c, i), v))

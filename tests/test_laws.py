@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import duck
+from sediment.operators import customers as C
 from sediment.operators import forecasts as FC
 from sediment.operators import points as P
 from sediment.plans import customers, forecasts, points, runs
@@ -51,11 +53,38 @@ def test_customer_dimension_is_independent_of_batches(spark, odd):
 def test_customer_dimension_rerun_of_a_batch_is_a_no_op(spark, odd):
     ws = Workspace.create(spark, "laws")
     silver = customers.silver_rows(spark, odd)
-    customers.upsert_dimension(ws, silver)
-    first = _rows(read_table(spark, ws.table("customer_dim")))
-    customers.upsert_dimension(ws, silver)
-    assert sorted(first, key=str) == sorted(_rows(read_table(spark, ws.table("customer_dim"))),
-                                            key=str)
+    first = _rows(customers.upsert_dimension(ws, silver, "a"))
+    again = _rows(customers.upsert_dimension(ws, silver, "a"))
+    assert sorted(first, key=str) == sorted(again, key=str)
+
+
+def test_customer_batches_may_share_an_instant_and_come_late(spark, odd):
+    silver = customers.silver_rows(spark, odd)
+    part = F.pmod(F.xxhash64("id", "revenue", "landed_at"), F.lit(3))
+    for load in (customers.upsert_dimension, customers.load_history):
+        ws = Workspace.create(spark, "laws")
+        for i in (2, 0, 1, 0):
+            found = load(ws, silver.where(part == i), str(i))
+        _same(found, load(Workspace.create(spark, "laws"), silver, "all"))
+
+
+def test_customer_history_opens_a_version_for_each_change(spark):
+    day = lambda n: dt.datetime(2024, 1, n)
+    # Made-up landings of one customer: the same again, a move, and back.
+    rows = [(1, "A", "a@x", 30, c, 1.0, None, day(n)) for n, c in
+            ((1, "CH"), (2, "CH"), (3, None), (5, "CH"))]
+    silver = spark.createDataFrame(rows, "id long, name string, email string, age int, "
+                                         "country string, revenue double, signup_date string, "
+                                         "landed_at timestamp")
+    found = C.customer_history(C.customer_states(silver)).orderBy("version").collect()
+    assert [(r.version, r.country, r.valid_from, r.valid_to) for r in found] == [
+        (1, "CH", day(1), day(3)), (2, None, day(3), day(5)), (3, "CH", day(5), None)]
+    orders = spark.createDataFrame(
+        [(1, 1, day(n), 2.0) for n in (1, 4, 9)] + [(1, 7, day(9), 2.0), (1, None, day(9), 2.0)],
+        "payload_id long, customer_id long, received_at timestamp, total_order_value double")
+    early = orders.limit(1).withColumn("received_at", F.lit(dt.datetime(2023, 1, 1)))
+    versions = C.orders_as_of(orders.union(early), C.customer_history(C.customer_states(silver)))
+    assert sorted(r.version or 0 for r in versions.collect()) == [0, 0, 0, 1, 2, 3]
 
 
 def test_incremental_load_resumes_after_a_stop(spark, odd):
@@ -65,8 +94,8 @@ def test_incremental_load_resumes_after_a_stop(spark, odd):
     assert load_incremental(ws, rows, params, batch_days=14, max_batches=2) == 2
     # A stop after writing a batch but before recording it: the batch is written again.
     table = ws.table("silver_forecast_incremental")
-    done = read_table(spark, ws.table("forecast_loaded_batches")).agg(F.max("batch")).first()[0]
-    ledger = ws.table("forecast_loaded_batches")
+    ledger = ws.table("forecast_loaded_landings")
+    done = read_table(spark, ledger).agg(F.max("batch")).first()[0]
     kept = materialise(read_table(spark, ledger).where(F.col("batch") < done))
     overwrite_table(kept, ledger)
     load_incremental(ws, rows, params, batch_days=14)
@@ -87,6 +116,52 @@ def test_incremental_load_picks_up_late_landings_in_a_loaded_batch(spark, odd):
     _same(got, forecasts.silver_rows(spark, odd).select(*FC.SILVER_COLUMNS))
 
 
+def test_incremental_load_picks_up_landings_that_appear_out_of_order(spark, odd):
+    ws = Workspace.create(spark, "laws")
+    rows = read_input(spark, odd, "point_forecasts")
+    params = read_input(spark, odd, "forecast_parameters")
+    some = F.pmod(F.xxhash64("file_name", "point_id"), F.lit(2)) == 0
+    load_incremental(ws, rows.where(some), params, batch_days=60)
+    load_incremental(ws, rows, params, batch_days=60)
+    got = read_table(spark, ws.table("silver_forecast_incremental")).select(*FC.SILVER_COLUMNS)
+    _same(got, forecasts.silver_rows(spark, odd).select(*FC.SILVER_COLUMNS))
+
+
+def test_snapshot_after_the_last_landing_is_the_current_forecast(spark, odd):
+    last = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    _same(forecasts.forecast_current_by_point_snapshot(spark, odd, last),
+          forecasts.current_rows(spark, odd).select(*FC.CURRENT_COLUMNS))
+
+
+def test_frost_periods_end_at_gaps_and_missing_values(spark):
+    hour = lambda h, m=0: dt.datetime(2026, 1, 1) + dt.timedelta(hours=h, minutes=m)
+    # Made-up temperatures of one point.
+    values = {hour(22): -1.0, hour(23): -3.0, hour(24): -2.0, hour(25): float("nan"),
+              hour(26): -1.0, hour(27): 0.0, hour(29): -1.0, hour(30, 30): -9.0, hour(31): None}
+    rows = [(1, None, "tair2m_h1", d, v) for d, v in values.items()]
+    current = spark.createDataFrame(rows, "point_id long, point_type_id long, "
+                                          "parameter_code string, date timestamp_ntz, value double")
+    found = FC.frost_periods(current).orderBy("start_date").collect()
+    assert [(r.start_date, r.end_date, r.hours, r.min_value) for r in found] == [
+        (hour(22), hour(24), 3, -3.0), (hour(26), hour(26), 1, -1.0), (hour(29), hour(29), 1, -1.0)]
+
+
+def test_delivery_is_measured_against_the_latest_manifest(spark):
+    at = dt.datetime(2026, 1, 1, 10, tzinfo=dt.timezone.utc)
+    name = lambda code, day=1: f"2026010{day}/x.y.2026010{day}1000.{code}.csv"
+    # Made-up announcements: the second one corrects the first.
+    manifests = spark.createDataFrame(
+        [(9, at, at, [name("a"), name("d")]),
+         (3, at, at + dt.timedelta(hours=1), [name("c"), name("b"), name("a"), name("a"), None])],
+        "manifest_id long, run_at timestamp, issued_at timestamp, files array<string>")
+    rows = spark.createDataFrame([(name("a"),), (name("a"),), (name("d"),), (name("a", 2),)],
+                                 "file_name string")
+    found = {r.run_time.day: tuple(r)[1:] for r in
+             FC.delivery_completeness(manifests, rows).collect()}
+    assert found == {1: (3, 3, 1, 2, [name("b"), name("c")], 1, 1 / 3),
+                     2: (None, 0, 0, 0, [], 1, None)}
+
+
 def test_overwrite_rejects_new_columns_and_keeps_rows(spark, odd):
     ws = Workspace.create(spark, "laws")
     cat = read_input(spark, odd, "point_catalog")
