@@ -18,8 +18,10 @@ from tokenizers import Tokenizer
 PIECE = re.compile(r"\s*\S+|\s+")
 #: Characters that Python takes for white space and the tokenizers' patterns do not.
 UNSURE = re.compile("[\x1c-\x1f]")
-#: A mark after a letter is always a split of its own, so word and mark are looked up apart.
-MARKS = ".,;:!?"
+#: Marks after a letter are always a split of their own, so word and marks are looked up apart.
+MARKS = ".,;:!?#$%&*"
+#: Stands between words that are encoded in one call; no word of letters has its token.
+BETWEEN = "|"
 #: Pieces that a task remembers, and the longest of them.
 REMEMBERED = 2_000_000
 LONGEST = 64
@@ -44,7 +46,8 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
         self.bytes_of: list[bytes] = []
-        self.marks = dict(zip(MARKS, self.encode_whole(list(MARKS)), strict=True))
+        self.marks: dict[str, bytes] = {"": b""}
+        self.between = np.frombuffer(self.encode_whole([BETWEEN])[0], "<u4")
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, straight from the tokenizer."""
@@ -73,19 +76,37 @@ class PieceEncoder:
             ids = [found[w] if i is None else i for w, i in zip(words, ids, strict=True)]
         return self.encode_whole([first])[0] + b"".join(ids)
 
+    def encode_letters(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words of letters only with a space before them, from one call for all."""
+        text = "".join([f" {w}{BETWEEN}" for w in words])
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+        ids = np.array(found.ids, "<u4")
+        ends = np.flatnonzero(ids == self.between[0])
+        if len(self.between) != 1 or len(ends) != len(words):
+            return dict(zip(words, self.encode_whole([f" {w}" for w in words]), strict=True))
+        data, ends = ids.tobytes(), (ends * 4).tolist()
+        starts = [0, *[end + 4 for end in ends]]
+        return {w: data[a:b] for w, a, b in zip(words, starts, ends)}
+
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """Ids of words with a space before them; short ones are remembered."""
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        stems = {w: w[:-1] if w[-1] in MARKS and w[-2:-1].isalpha() else w for w in words}
-        new = [w for w in {*stems.values()} if w not in self.known]
-        found = dict(zip(new, self.encode_whole([f" {w}" for w in new]), strict=True))
+            self.known, self.marks = {}, {"": b""}
+        stems = {w: w.rstrip(MARKS) for w in words}
+        mixed = [w for w, stem in stems.items() if not stem.isalpha()]
+        found = dict(zip(mixed, self.encode_whole([f" {w}" for w in mixed]), strict=True))
+        for word in mixed:
+            del stems[word]
+        found |= self.encode_letters([s for s in {*stems.values()} if s not in self.known])
         for word, stem in stems.items():
-            if stem != word:
+            if word not in found:
+                marks = word[len(stem):]
+                if marks not in self.marks:
+                    self.marks[marks] = self.encode_whole([marks])[0]
                 ids = found[stem] if stem in found else self.known[stem]
-                found[word] = ids + self.marks[word[-1]]
+                found[word] = ids + self.marks[marks]
         self.known.update((w, i) for w, i in found.items() if len(w) <= LONGEST)
-        return {w: found[w] if w in found else self.known[w] for w in words}
+        return found
 
 
 @lru_cache(maxsize=2)
