@@ -88,8 +88,3 @@ def wkb_point_xy(wkb) -> Column:
     """
     decode = F.arrow_udf(_make_decoder(), "struct<x:double,y:double>")
     return decode(F.col(wkb) if isinstance(wkb, str) else wkb)
-
-
-def srid_of(field_metadata: dict, default: int = LV95_SRID) -> int:
-    """SRID stored in a geometry column's metadata, or ``default`` when none is recorded."""
-    return int(field_metadata.get("srid", default)) if field_metadata else default

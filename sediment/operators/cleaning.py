@@ -1,9 +1,9 @@
-"""Layer bookkeeping and generic cleaning steps: lineage, stage stamps, drops, null filters."""
+"""Layer bookkeeping and generic cleaning steps: lineage, stage stamps, null filters."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,28 +36,6 @@ def stamp(df: DataFrame, column: str, at: dt.datetime | None = None) -> DataFram
     return df.withColumn(column, _instant(at))
 
 
-def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop columns by exact name; names that are absent are ignored."""
-    present = [c for c in columns if c in df.columns]
-    return df.drop(*present)
-
-
 def require_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop a row when any of ``columns`` is null."""
     return df.dropna(how="any", subset=list(columns))
-
-
-def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace null (and NaN, for floating columns) with a default per column."""
-    return df.fillna(dict(defaults))
-
-
-def replace_columns(df: DataFrame, replacements: Mapping[str, Column]) -> DataFrame:
-    """Replace columns in place, keeping their position; new names are appended.
-
-    Done in one ``select`` so names that differ only in case (``Date`` and ``date``) are never
-    confused by a later drop.
-    """
-    out = [replacements[c].alias(c) if c in replacements else F.col(f"`{c}`") for c in df.columns]
-    out += [col.alias(name) for name, col in replacements.items() if name not in df.columns]
-    return df.select(*out)

@@ -7,8 +7,6 @@ with the number of nearby pairs, not with the square of the table.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,24 +128,22 @@ def neighbours_within(points: DataFrame, radius_m: float = 5_000.0) -> DataFrame
 def nearest_neighbour(points: DataFrame, cell_m: float = 5_000.0) -> DataFrame:
     """Exact nearest other key per point (ties: smaller point_id, then point_type_id).
 
-    Rounds search growing blocks of cells (reach 1, 2, 4, ...). A point whose best candidate
-    lies within ``reach * cell_m`` is settled, since every point outside the block is farther;
-    the rest go to the next round. Rounds stop once the block spans the whole extent.
+    Each round searches the nine cells around a point. A point whose best candidate lies within
+    one cell width is settled, since every point outside the block is farther; the rest go to the
+    next round, whose cells are twice as wide. Rounds stop once a cell spans the whole extent.
     """
     spark = points.sparkSession
     ext = points.agg(F.max("east") - F.min("east"), F.max("north") - F.min("north")).first()
     span = max(ext[0] or 0.0, ext[1] or 0.0)
-    last_reach = max(1, math.ceil(span / cell_m) + 1)
     pending = points.select(*PLANE_COLUMNS)
     settled = []
-    reach = 1
     while True:
-        final = reach >= last_reach
-        pairs = candidate_pairs(pending, points, cell_m, reach).where(_other_key())
+        final = cell_m >= span
+        pairs = candidate_pairs(pending, points, cell_m).where(_other_key())
         best = pairs.groupBy(*PLANE_COLUMNS).agg(
             F.min(F.struct("d2", "o_point_id", "o_point_type_id")).alias("_b"))
         scored = pending.join(best, [*PLANE_COLUMNS], "left")
-        limit = (reach * cell_m) ** 2
+        limit = cell_m ** 2
         done = F.lit(True) if final else (F.col("_b.d2") <= F.lit(limit))
         scored = materialise(scored.withColumn("_done", F.coalesce(done, F.lit(False))))
         settled.append(scored.where("_done").select(
@@ -160,7 +156,7 @@ def nearest_neighbour(points: DataFrame, cell_m: float = 5_000.0) -> DataFrame:
         pending = scored.where(~F.col("_done")).select(*PLANE_COLUMNS)
         if pending.isEmpty():
             break
-        reach = min(reach * 2, last_reach)
+        cell_m *= 2
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)

@@ -68,8 +68,17 @@ def clean_to_silver(ws: Workspace) -> int:
 
 def summarise_to_gold(ws: Workspace) -> int:
     """``silver_customers`` -> ``gold_customer_summary``, partitioned by country."""
-    gold = C.customer_summary(read_table(ws.spark, ws.table("silver_customers")))
-    return replace_table(gold, ws.table("gold_customer_summary"), ["country"])
+    return write_gold(ws, C.customer_summary(read_table(ws.spark, ws.table("silver_customers"))))
+
+
+def write_gold(ws: Workspace, gold: DataFrame) -> int:
+    """Write ``gold_customer_summary``, with one partition per country.
+
+    An empty partition value reads back as null, so ``country`` stays in the data and the
+    partition column holds it behind a prefix.
+    """
+    return replace_table(gold.withColumn("country_key", F.concat(F.lit("_"), "country")),
+                         ws.table("gold_customer_summary"), ["country_key"])
 
 
 def gold_table(ws: Workspace) -> DataFrame:
@@ -135,8 +144,7 @@ def customer_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver -> gold summary per country and signup year, written partitioned by country."""
     ws = Workspace.create(spark, "medallion")
-    replace_table(C.customer_summary(silver_rows(spark, data_dir)),
-                  ws.table("gold_customer_summary"), ["country"])
+    write_gold(ws, C.customer_summary(silver_rows(spark, data_dir)))
     return gold_table(ws)
 
 

@@ -25,6 +25,7 @@ from sediment.sinks.tables import (
     recreate_table,
     replace_table,
     materialise,
+    staged,
 )
 from sediment.sources.csv import land_csv, land_csv_files, read_csv
 from sediment.sources.forecast_files import keep_listed, read_forecast_drop
@@ -173,13 +174,13 @@ def merge_current(ws: Workspace, batch_silver: DataFrame, table: str = "forecast
     fresh = FC.latest_per_key(batch_silver)
     if not spark.catalog.tableExists(name):
         return replace_table(fresh.withColumn("valid_day", valid_day), name, ["valid_day"])
-    fresh = materialise(fresh)
-    days = fresh.select(valid_day.alias("valid_day")).distinct()
-    touched = read_table(spark, name).join(days, "valid_day", "left_semi")
-    # The merged days are staged first: a table cannot be overwritten from a plan reading it.
-    merged = FC.latest_per_key(touched.select(*FC.CURRENT_COLUMNS).unionByName(fresh))
-    return overwrite_partitions(materialise(merged.withColumn("valid_day", valid_day)), name,
-                                ["valid_day"])
+    with staged(fresh) as batch:
+        days = batch.select(valid_day.alias("valid_day")).distinct()
+        touched = read_table(spark, name).join(days, "valid_day", "left_semi")
+        merged = FC.latest_per_key(touched.select(*FC.CURRENT_COLUMNS).unionByName(batch))
+        # The merged days are staged first: a table cannot be overwritten from a plan reading it.
+        with staged(merged.withColumn("valid_day", valid_day)) as rows:
+            return overwrite_partitions(rows, name, ["valid_day"])
 
 
 def run_time_ranges(silver: DataFrame, batches: int) -> list[tuple]:

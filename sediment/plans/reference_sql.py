@@ -12,9 +12,3 @@ from importlib import resources
 def reference_sql(name: str) -> str:
     """The statement for job ``name``."""
     return resources.files("sediment.plans").joinpath("sql", f"{name}.sql").read_text("utf-8")
-
-
-def available() -> list[str]:
-    """Names of the jobs that have a statement."""
-    folder = resources.files("sediment.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

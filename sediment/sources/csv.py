@@ -20,7 +20,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
 # What the reader returns for a quoted empty field (""), told apart from an empty field (null).
-_QUOTED_EMPTY = "\u0000"
+_QUOTED_EMPTY = "\u0000quoted empty field\u0000"
+# Characters that a charset cannot write; the writer would put ``?`` in their place.
+_BEYOND = {"ISO-8859-1": r"[^\x{0}-\x{FF}]", "US-ASCII": r"[^\x{0}-\x{7F}]"}
 
 # Encoding names people write, mapped to the names the JVM charset registry knows.
 _ENCODING_ALIASES = {
@@ -49,6 +51,21 @@ def _dialect(sep: str, encoding: str) -> dict:
     }
 
 
+def _writable(df: DataFrame, encoding: str) -> DataFrame:
+    """``df``, whose write fails and names the column when ``encoding`` lacks a character."""
+    beyond = _BEYOND.get(jvm_encoding(encoding).upper())
+    if beyond is None:
+        return df
+
+    def checked(name: str) -> Column:
+        text = F.col(f"`{name}`")
+        error = F.raise_error(F.lit(f"column {name!r} holds text that {encoding} cannot write"))
+        return F.when(text.rlike(beyond), error.cast("string")).otherwise(text).alias(name)
+
+    return df.select(*[checked(f.name) if isinstance(f.dataType, T.StringType)
+                       else F.col(f"`{f.name}`") for f in df.schema.fields])
+
+
 #: Rows of a landed part file, at most.
 MAX_FILE_ROWS = 1_000_000
 
@@ -56,10 +73,13 @@ MAX_FILE_ROWS = 1_000_000
 def land_csv(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8") -> None:
     """Write rows as CSV with a header under ``path``, replacing what was there.
 
-    Nulls are written as empty fields and empty strings as ``""`` so the two stay apart. Files
-    are bounded, since a file whose values may hold line breaks is read by one task.
+    Nulls are written as empty fields and empty strings as ``""`` so the two stay apart. Text
+    that ``encoding`` cannot hold fails the write. Files
+    are bounded, since a file whose values may hold line breaks is read by one task. A table of
+    one column loses its null rows, as readers skip blank lines.
     """
-    (df.write.mode("overwrite").option("maxRecordsPerFile", MAX_FILE_ROWS).options(**_dialect(sep, encoding))
+    (_writable(df, encoding).write.mode("overwrite")
+     .option("maxRecordsPerFile", MAX_FILE_ROWS).options(**_dialect(sep, encoding))
      .option("nullValue", "").option("emptyValue", '""').csv(path))
 
 
@@ -77,7 +97,7 @@ def land_csv_files(df: DataFrame, root: str, file_column: str, sep: str = ",",
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     key = "_landing_file"
-    staged = df.withColumn(key, F.col(file_column))
+    staged = _writable(df, encoding).withColumn(key, F.col(file_column))
     if not keep_file_column:
         staged = staged.drop(file_column)
     # An explicit task count: adaptive execution would otherwise merge the small shuffle into
@@ -164,8 +184,3 @@ def read_csv(spark: SparkSession, path: str | list[str], sep: str = ",", encodin
         text(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType)
         else F.col(f"`{f.name}`") for f in df.schema.fields
     ])
-
-
-def source_file() -> Column:
-    """Full path of the file each row was read from (file sources only)."""
-    return F.col("_metadata.file_path")

@@ -34,14 +34,6 @@ def parameter_code_of(file_name: Column | str) -> Column:
     return F.when(fits, code)
 
 
-def run_time_of(file_name: Column | str) -> Column:
-    """The 12-digit run stamp of the file name as a zone-less minute."""
-    c = F.col(file_name) if isinstance(file_name, str) else file_name
-    base = _base_name(c)
-    stamp = F.substring_index(F.substring_index(base, ".", -3), ".", 1)
-    return F.when(base.endswith(".csv"), parse_compact_minute(stamp))
-
-
 def tag_forecast_rows(df: DataFrame, file_column: str = "file_name") -> DataFrame:
     """Add ``parameter_code`` and ``run_time`` derived from each row's file name.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sediment.sinks.tables import materialise, overwrite_partitions, replace_table, table_exists
+from sediment.sinks.tables import overwrite_partitions, replace_table, staged, table_exists
 
 #: Hash buckets of a keyed totals table; an upsert rewrites only the buckets it touches.
 UPSERT_BUCKETS = 16
@@ -35,16 +35,16 @@ def upsert_by_key(batch: DataFrame, name: str, keys: Sequence[str],
     Keys compare null-safely. The table is partitioned by a hash bucket of the key, and only the
     buckets present in the batch are read and rewritten.
     """
-    staged = batch.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    batch = batch.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     spark = batch.sparkSession
     if not table_exists(spark, name):
-        replace_table(staged, name, ["_bucket"])
+        replace_table(batch, name, ["_bucket"])
         return
-    current = spark.table(name)
-    touched = staged.select("_bucket").distinct()
-    kept = current.join(touched, "_bucket", "left_semi")
-    fresh = staged.withColumnsRenamed({k: f"_new_{k}" for k in keys})
-    kept = kept.join(fresh.select(*[f"_new_{k}" for k in keys]),
-                     [kept[k].eqNullSafe(fresh[f"_new_{k}"]) for k in keys], "left_anti")
-    merged = materialise(kept.unionByName(staged))
-    overwrite_partitions(merged, name, ["_bucket"])
+    # The micro-batch is computed once, though the merge reads it three times.
+    with staged(batch) as rows:
+        kept = spark.table(name).join(rows.select("_bucket").distinct(), "_bucket", "left_semi")
+        fresh = rows.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+        kept = kept.join(fresh, [kept[k].eqNullSafe(fresh[f"_new_{k}"]) for k in keys],
+                         "left_anti")
+        with staged(kept.unionByName(rows)) as merged:
+            overwrite_partitions(merged, name, ["_bucket"])

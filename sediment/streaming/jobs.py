@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sediment.operators import forecasts as FC
 from sediment.operators.customers import clean_customers
-from sediment.operators.orders import order_totals
+from sediment.operators.orders import order_totals, totals_by_customer
 from sediment.operators.runs import completion_events
 from sediment.plans.forecasts import merge_current
 from sediment.sources.forecast_files import parameter_code_of
@@ -119,17 +119,7 @@ def start_signup_country_totals(ws: Workspace, rows: DataFrame,
 
 def customer_order_totals(payloads: DataFrame) -> DataFrame:
     """Running payload counts, orders, value and arrival range per customer."""
-    totals = order_totals(payloads)
-    valid = F.col("total_order_value").isNotNull()
-    return totals.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("payloads"),
-        F.count_if(valid).alias("valid_payloads"),
-        F.coalesce(F.sum(F.when(valid, F.col("order_count"))), F.lit(0)).cast("long")
-        .alias("orders"),
-        F.coalesce(F.sum("total_order_value"), F.lit(0.0)).alias("total_value"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
-    )
+    return totals_by_customer(order_totals(payloads))
 
 
 def start_order_totals(ws: Workspace, payloads: DataFrame, table: str = "order_stream_totals"

@@ -39,34 +39,40 @@ class Workspace:
     """One namespace of tables with its raw landing zone and streaming checkpoints.
 
     ``root`` is a folder on shared storage; ``namespace`` is the catalog namespace whose tables
-    live under ``{root}/warehouse``.
+    live under ``{root}/warehouse``. With ``catalog``, the namespace is one of that catalog
+    plugin, which places the tables itself and writes them atomically.
     """
 
     spark: SparkSession
     root: str
     namespace: str
+    catalog: str | None = None
 
     @classmethod
     def create(cls, spark: SparkSession, namespace: str = "medallion", root: str | None = None,
-               fresh: bool = True) -> Workspace:
+               fresh: bool = True, catalog: str | None = None) -> Workspace:
         """Open a workspace under ``root`` (default: the shared checkpoint folder).
 
         With ``fresh`` the namespace gets a unique suffix and its own sub-folder, so concurrent
         or repeated runs never see each other's tables.
         """
-        if not _NAME.match(namespace):
-            raise ValueError(f"invalid namespace name: {namespace!r}")
+        for name in (namespace, catalog):
+            if name is not None and not _NAME.match(name):
+                raise ValueError(f"invalid namespace or catalog name: {name!r}")
         base = (root or ensure_checkpoint_dir(spark)).rstrip("/")
         if fresh:
             tag = uuid.uuid4().hex[:12]
             namespace = f"{namespace}_{tag}"
             base = f"{base}/ws-{tag}"
-        ws = cls(spark, base, namespace)
+        ws = cls(spark, base, namespace, catalog)
         ws.ensure_namespace()
         return ws
 
     def ensure_namespace(self) -> None:
-        """``CREATE NAMESPACE IF NOT EXISTS`` with its location in this workspace."""
+        """``CREATE NAMESPACE IF NOT EXISTS``, located in this workspace unless in a plugin."""
+        if self.catalog:
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.catalog}.{self.namespace}")
+            return
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION '{self.root}/warehouse'"
         )
@@ -75,7 +81,8 @@ class Workspace:
         """Qualified name of a table in this workspace's namespace."""
         if not _NAME.match(name):
             raise ValueError(f"invalid table name: {name!r}")
-        return f"{self.namespace}.{name}"
+        prefix = f"{self.catalog}." if self.catalog else ""
+        return f"{prefix}{self.namespace}.{name}"
 
     def raw(self, relative: str) -> str:
         """Path inside the raw landing zone."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from sediment.functions.geometry import wkb_point, wkb_point_xy
@@ -275,3 +276,14 @@ def test_line_breaks_in_values_survive_landing(spark, tmp_path):
     land_csv(df, str(tmp_path / "csv"))
     back = read_csv(spark, str(tmp_path / "csv"), schema="s string, n int")
     assert sorted(((r.s, r.n) for r in back.collect()), key=lambda r: r[1]) == rows
+
+
+def test_landing_keeps_nul_and_rejects_text_beyond_the_charset(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "\u0000"), (2, ""), (3, None), (4, "Café")],
+                                 "id int, name string")
+    land_csv(rows, f"{tmp_path}/kept", encoding="latin-1")
+    back = read_csv(spark, f"{tmp_path}/kept", encoding="latin-1", schema=rows.schema)
+    assert {r.id: r.name for r in back.collect()} == {1: "\u0000", 2: "", 3: None, 4: "Café"}
+    with pytest.raises(Exception, match="column 'name' holds text that latin-1 cannot write"):
+        land_csv(spark.createDataFrame([("Œuvre",)], "name string"), f"{tmp_path}/bad",
+                     encoding="latin-1")
