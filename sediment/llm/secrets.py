@@ -15,7 +15,7 @@ ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
           r"""([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-BARE = (r"(?<![A-Za-z0-9/+=_-])(?=[A-Za-z/+]*[0-9])(?=[a-z0-9/+]*[A-Z])(?=[A-Z0-9/+]*[a-z])"
+BARE = (r"(?<![A-Za-z0-9/+])(?=[A-Za-z/+]*[0-9])(?=[a-z0-9/+]*[A-Z])(?=[A-Z0-9/+]*[a-z])"
         r"[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=_-])")
 ADDRESS = r"""https?://[^\s"'<>]+"""
 #: Kinds in the order in which spans with the same start are listed.

@@ -259,6 +259,22 @@ def test_parts_of_credentials_are_linked(spark):
     assert [masked[i] for i in (1, 3, 4, 5)] == [docs[i][1] for i in (1, 3, 4, 5)]
 
 
+@pytest.mark.parametrize("form", ["{}={}", "export {}='{}'", "{} = {}", '"{}":"{}"', "{}: {}"])
+def test_assigned_secrets_are_linked(spark, form):
+    # Credentials made up for this test.
+    bare = "Zq3" + "aB1/" * 9 + "x"
+    lines = [form.format("AWS_ACCESS_KEY_ID", "AKIA" + "Q7" * 8),
+             form.format("AWS_SECRET_ACCESS_KEY", bare), "https://s3.example.com/x"]
+    frame = spark.createDataFrame([(0, "\n".join(lines)), (1, lines[1]),
+                                   (2, f"{lines[0]}\n{lines[1]}".replace(bare, bare + "="))], DOCS)
+    kinds = {r.doc_id: [secrets.KINDS[s.kind] for s in r.secrets]
+             for r in secrets.find_secrets(frame).collect()}
+    assert kinds == {0: ["access", "bare", "address"], 1: [], 2: ["access"]}
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(frame).collect()}
+    assert masked[0] == "\n".join([form.format("AWS_ACCESS_KEY_ID", "[SECRET]"),
+                                   form.format("AWS_SECRET_ACCESS_KEY", "[SECRET]"), "[SECRET]"])
+
+
 def test_packed_pieces_hold_every_token_once(spark, sf01):
     codec = Tokenizer.from_file(queries.tokenizer_file("word_bpe_49k.json"))
     pieces, filled = defaultdict(list), defaultdict(list)
