@@ -53,7 +53,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches by integer inner product for every fiftieth vector."""
-    vectors = _table(spark, data_dir, "embeddings").select(
+    # Rounding down turns NaN and infinity into whole numbers, so they are looked for before it.
+    usable = vector_search.usable(F.col("embedding"))
+    vectors = _table(spark, data_dir, "embeddings").where(usable).select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
         .alias("vector"))

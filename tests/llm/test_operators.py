@@ -124,6 +124,15 @@ def test_nearest_vectors_match_a_full_scan(spark, data_root, folder):
     assert got == want
 
 
+def test_nearest_vectors_leave_out_non_finite_ones(spark, tmp_path):
+    odd = [[float("nan"), 1.0], [float("inf"), 1.0], [1.0, float("-inf")], [None, 1.0], None]
+    rows = [(i, [1.0, float(i)]) for i in range(7)] + [(50 * i, v) for i, v in enumerate(odd, 1)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(
+        f"{tmp_path}/embeddings.parquet")
+    found = queries.nearest_vectors(spark, str(tmp_path)).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in found] == [(0, i, 65536) for i in range(1, 6)]
+
+
 def test_best_matches_break_ties_by_id(spark):
     rows = spark.createDataFrame(
         [(i, [1.0, float(i % 2)]) for i in range(9)] + [(9, [float("nan"), 1.0]), (10, None)],
