@@ -8,6 +8,7 @@ input tables. ``run`` writes each stage's result as Parquet in the folder that
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sediment.llm import line_dedup, ngram_join, queries, secrets, toxicity
 from sediment.sinks.tables import materialise
@@ -25,9 +26,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, and all documents without any."""
-    kept = ngram_join.join_similar(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near copies, and all documents without any.
+
+    The document with the smallest ``doc_id`` is kept. Ids may be missing or repeat, so rows are
+    linked and kept by a number of their own, which is stored to stay the same.
+    """
+    rows = materialise(docs.withColumn("__row", F.monotonically_increasing_id()))
+    linked = ngram_join.join_similar(rows.select(F.col("__row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
+    kept = (linked.select(F.col("doc_id").alias("__row"), "component_id")
+            .join(rows.select("__row", "doc_id"), "__row")
+            .groupBy("component_id").agg(first.alias("__row")))
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

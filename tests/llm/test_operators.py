@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sediment.llm import (
     bpe,
     chat,
@@ -101,6 +102,16 @@ def test_similar_documents_without_rows_or_ids(spark):
     assert sorted((r.doc_id or 0, r.component_id) for r in rows) == [(0, None), (4, 4), (4, 4)]
 
 
+def test_one_row_of_each_group_of_near_copies_is_kept(spark):
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(None, "a text without an id"), (None, "another text without an id"), (None, None),
+            (1, f"{long} end"), (2, long), (2, "a text that shares its id with a near copy"),
+            (3, "a row that is there twice"), (3, "a row that is there twice"), (None, long), (4, "")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    want = [r for i, r in enumerate(rows) if i not in (4, 7, 8)]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, want))
+
+
 def scaled(row):
     return None if row is None or any(x is None or not np.isfinite(x) for x in row) else [
         int(np.floor(256 * float(x))) for x in row]
