@@ -96,21 +96,32 @@ def join_leaves(parts: list[tuple[np.ndarray, bool]], codec: PieceEncoder) -> np
     return parts[0][0]
 
 
-def encode_documents(documents: DataFrame, tokenizer: str, leaf: int = LEAF) -> DataFrame:
+def texts_of(ids: list[bytes], codec: PieceEncoder) -> list[str]:
+    """The text of each row of ids, special tokens included."""
+    return [codec.token_bytes(np.frombuffer(i, "<u4")).decode("utf-8", "replace") for i in ids]
+
+
+def encode_documents(documents: DataFrame, tokenizer: str, leaf: int = LEAF,
+                     decode: bool = False) -> DataFrame:
     """(doc_id, ids) for every row of ``documents`` (doc_id, text; other columns are ignored).
 
     ``tokenizer`` is the path of a byte-level tokenizer file that every executor can read. ``ids``
     holds little-endian 32-bit integers, as the tokenizer gives for the whole text without
     added special tokens. A null or empty text has no ids. Repeated rows and null ids are kept.
+    With ``decode`` a column ``text`` holds what :func:`decode_documents` makes of the ids, from
+    the same Python process.
     """
+    def result(frame: pd.DataFrame) -> pd.DataFrame:
+        return frame.assign(text=texts_of(frame["ids"], encoder(tokenizer))) if decode else frame
+
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                              F.coalesce("text", F.lit("")).alias("text"))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = encoder(tokenizer)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
-                                "ids": [codec.encode(t) for t in batch["text"]]})
+            ids = [codec.encode(t) for t in batch.pop("text")]
+            yield result(pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": ids}))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = encoder(tokenizer)
@@ -134,10 +145,11 @@ def encode_documents(documents: DataFrame, tokenizer: str, leaf: int = LEAF) ->
         rows = group.drop_duplicates("place").sort_values("place")
         parts = [(np.frombuffer(i, "<u4"), bool(g))
                  for i, g in zip(rows["ids"], rows["glued"], strict=True)]
-        return pd.DataFrame({"doc_id": pd.array([group["doc_id"].iloc[0]] * copies, "Int64"),
-                             "ids": [join_leaves(parts, codec).tobytes()] * copies})
+        return result(pd.DataFrame({
+            "doc_id": pd.array([group["doc_id"].iloc[0]] * copies, "Int64"),
+            "ids": [join_leaves(parts, codec).tobytes()] * copies}))
 
-    schema = "doc_id long, ids binary"
+    schema = "doc_id long, ids binary" + ", text string" * decode
     short = texts.where(F.length("text") <= leaf).mapInPandas(encode, schema)
     parts = (texts.where(F.length("text") > leaf)
              .select("doc_id", F.sha2("text", 256).alias("key"), "text")
@@ -151,11 +163,9 @@ def encode_documents(documents: DataFrame, tokenizer: str, leaf: int = LEAF) ->
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``text``, the text of the ids, special tokens included."""
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = encoder(tokenizer)
         for batch in batches:
-            yield batch.assign(doc_id=batch["doc_id"].astype("Int64"), text=[
-                codec.token_bytes(np.frombuffer(i, "<u4")).decode("utf-8", "replace")
-                for i in batch["ids"]])
+            yield batch.assign(doc_id=batch["doc_id"].astype("Int64"),
+                               text=texts_of(batch["ids"], encoder(tokenizer)))
 
     return encoded.select("doc_id", "ids").mapInPandas(
         decode, "doc_id long, ids binary, text string")

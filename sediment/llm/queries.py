@@ -113,9 +113,8 @@ def pack_tokens(documents: DataFrame) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text decoded from them, as digests."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    encoded = bpe.encode_documents(_table(spark, data_dir, "documents"), path)
-    return bpe.decode_documents(encoded, path).select(
+    return bpe.encode_documents(_table(spark, data_dir, "documents"),
+                                tokenizer_file("byte_bpe_50k.json"), decode=True).select(
         "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 

@@ -22,8 +22,10 @@ UNSURE = re.compile("[\x1c-\x1f]")
 MARKS = ".,;:!?#$%&*"
 #: Stands between words that are encoded in one call; no word of letters has its token.
 BETWEEN = "|"
-#: Pieces that a task remembers, and the longest of them.
-REMEMBERED = 2_000_000
+#: Bytes of words and ids that a task remembers in each of two generations, what Python adds to
+#: each word, and the longest word kept.
+REMEMBERED = 32 << 20
+OVERHEAD = 200
 LONGEST = 64
 
 
@@ -45,6 +47,8 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.size = 0
         self.bytes_of: list[bytes] = []
         self.marks: dict[str, bytes] = {"": b""}
         self.between = np.frombuffer(self.encode_whole([BETWEEN])[0], "<u4")
@@ -72,7 +76,9 @@ class PieceEncoder:
                 # A space before more white space may belong to it: cut only before whole runs.
                 pieces = [text] if UNSURE.search(text) else PIECE.findall(text)
                 return b"".join(self.encode_whole(pieces))
-            found = self.encode_words(new)
+            found = {w: self.older[w] for w in new & self.older.keys()}
+            self.remember(found)
+            found |= self.encode_words(new - found.keys())
             ids = [found[w] if i is None else i for w, i in zip(words, ids, strict=True)]
         return self.encode_whole([first])[0] + b"".join(ids)
 
@@ -90,8 +96,6 @@ class PieceEncoder:
 
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """Ids of words with a space before them; short ones are remembered."""
-        if len(self.known) > REMEMBERED:
-            self.known, self.marks = {}, {"": b""}
         stems = {w: w.rstrip(MARKS) for w in words}
         mixed = [w for w, stem in stems.items() if not stem.isalpha()]
         found = dict(zip(mixed, self.encode_whole([f" {w}" for w in mixed]), strict=True))
@@ -105,9 +109,18 @@ class PieceEncoder:
                     self.marks[marks] = self.encode_whole([marks])[0]
                 ids = found[stem] if stem in found else self.known[stem]
                 found[word] = ids + self.marks[marks]
-        self.known.update((w, i) for w, i in found.items() if len(w) <= LONGEST)
+        self.remember(found)
         return found
 
+    def remember(self, found: dict[str, bytes]) -> None:
+        """Keep the ids of short words; when too many are kept, those not met lately go."""
+        short = {w: i for w, i in found.items() if len(w) <= LONGEST}
+        self.known |= short
+        self.size += sum(map(len, short)) + sum(map(len, short.values())) + OVERHEAD * len(short)
+        if self.size > REMEMBERED:
+            self.older, self.known, self.size = self.known, {}, 0
+            self.marks = {"": b""}
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> PieceEncoder:
