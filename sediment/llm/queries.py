@@ -17,6 +17,7 @@ from sediment.llm import (
     line_dedup,
     ngram_join,
     packing,
+    phrases,
     secrets,
     toxicity,
     url_rules,
@@ -125,6 +126,11 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector")))
 
 
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return phrases.collocations(_table(spark, data_dir, "documents"), 2000)
+
+
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """What can be read back from formatted conversations: turns and targets, as digests."""
     from sediment.llm import chat
