@@ -1,7 +1,9 @@
 """Find the phrases of each language whose words belong together.
 
-Every word starts a suffix of at most ``longest`` words that ends with its piece of text. Equal
-suffixes are counted where they are read, then dealt out in order of their words, so that phrases
+A first pass over the texts marks the pairs of words that may be frequent in a bitmap of fixed
+size, by upper bounds of their counts. Then every word starts a suffix of at most ``longest`` words
+that ends with its piece of text, or before a pair that is surely rare. Equal suffixes are counted
+where they are read, then dealt out in order of their words, so that phrases
 with the same leading words meet in one task however common these are. There a multikey
 three-way quicksort splits the suffixes by one word after the other: the size of a part that is
 equal in its first words is the count of that phrase, and parts too small for any frequent phrase
@@ -11,6 +13,7 @@ are given up at once. Only phrases that reach across the edge of a task are adde
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -31,6 +34,8 @@ SCALE = 2_000_000
 TASK_ROWS = 1_000_000
 #: Words counted at a time where texts are read.
 BLOCK = 400_000
+#: Two to this power are the slots for pairs, in so many ranges; the bitmap has 32 MB.
+SLOT_BITS, RANGES = 28, 256
 
 # In a suffix, words end in NUL, so that suffixes sort like lists of words. A NUL inside a word
 # changes places with the blank, which no word holds.
@@ -41,25 +46,82 @@ _TABLE = bytes.maketrans(_FROM, _TO)
 _WORD = re.compile(rb"\n|[^\n\0]+")
 
 
-def suffix_counts(texts: Iterable[str], longest: int = LONGEST) -> Iterator[Counter[bytes]]:
-    """Suffixes of at most ``longest`` words and how often each occurs, block by block."""
-    def count(n: int) -> Counter[bytes]:
-        more = words + [b"\n"] * longest
-        counts: Counter[bytes] = Counter()
-        following = [more[i:n + i] for i in range(longest)]
-        for suffix, times in Counter(map(b"\0".join, zip(*following, strict=True))).items():
-            counts[suffix.partition(b"\n")[0].rstrip(b"\0")] += times
-        del counts[b""]
-        return counts
+def word_blocks(texts: Iterable[str], longest: int) -> Iterator[tuple[list[bytes], int]]:
+    """The words of all texts in blocks, each with the ``longest`` words that follow.
 
+    The number says how many words are the block's own. A line break ends each piece of text.
+    """
     words: list[bytes] = []
     for text in texts:
         words += _WORD.findall(text.encode().translate(_TABLE))
         words.append(b"\n")
         while len(words) >= BLOCK + longest:
-            yield count(BLOCK)
+            yield words[:BLOCK + longest], BLOCK
             del words[:BLOCK]
-    yield count(len(words))
+    yield words + [b"\n"] * longest, len(words)
+
+
+def pair_slots(words: list[bytes]) -> np.ndarray:
+    """The place in the bitmap of each pair of neighbours; different pairs may share one."""
+    hashes = np.fromiter(map(zlib.crc32, words), "u8", len(words))
+    first, second = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], "u8")
+    return (hashes[:-1] * first + hashes[1:] * second) >> np.uint64(64 - SLOT_BITS)
+
+
+def frequent_pairs(texts: DataFrame, least: int) -> bytes:
+    """A bitmap with a one for every pair that may occur ``least`` times in ``texts`` (text).
+
+    Its slots are dealt out in ranges, each counted in one array, so memory and the bitmap keep
+    their size whatever the input's.
+    """
+    width = (1 << SLOT_BITS) // RANGES
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for words, n in word_blocks(batch["text"], 1):
+                slots = np.sort(pair_slots(words)[:n]).astype("<u4")
+                cuts = np.searchsorted(slots, np.arange(1, RANGES) * width)
+                parts = np.split(slots, cuts)
+                yield pd.DataFrame({"range": range(RANGES), "slots": [p.tobytes() for p in parts]})
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, rows in batch.groupby("range"):
+                slots = np.frombuffer(b"".join(rows["slots"]), "<u4") - np.uint32(part * width)
+                seen = np.bincount(slots, minlength=width)
+                counts[part] = np.minimum(counts.get(part, 0) + seen, least).astype("u2")
+        yield pd.DataFrame({"range": [*counts],
+                            "bits": [np.packbits(c >= least).tobytes() for c in counts.values()]})
+
+    marked = (texts.select("text").mapInPandas(read, "range int, slots binary")
+              .repartition("range").mapInPandas(mark, "range int, bits binary"))
+    found = {r["range"]: bytes(r["bits"]) for r in marked.collect()}
+    return b"".join(found.get(i, bytes(width // 8)) for i in range(RANGES))
+
+
+def suffix_counts(texts: Iterable[str], frequent: np.ndarray, longest: int = LONGEST
+                  ) -> Iterator[Counter[bytes]]:
+    """Suffixes of at most ``longest`` words and how often each occurs, block by block.
+
+    A suffix goes on only over pairs whose bit in ``frequent`` is set.
+    """
+    for words, n in word_blocks(texts, longest):
+        slots = pair_slots(words)
+        going = frequent[slots >> np.uint64(3)] >> (7 - (slots & np.uint64(7)).astype("u1")) & 1
+        length, on = np.ones(n, int), np.ones(n, int)
+        for i in range(longest - 1):
+            on = on & going[i:n + i]
+            length += on
+        column = np.array(words, object)
+        counts: Counter[bytes] = Counter()
+        for size in range(1, longest + 1):
+            at = np.flatnonzero(length == size)
+            found = Counter(map(b"\0".join, zip(*[column[at + i] for i in range(size)])))
+            for suffix, times in found.items():
+                counts[suffix.partition(b"\n")[0].rstrip(b"\0")] += times
+        del counts[b""]
+        yield counts
 
 
 def frequent_prefixes(words: np.ndarray, counts: np.ndarray, least: int, edges: list[int]
@@ -134,13 +196,15 @@ def collocations(documents: DataFrame, top: int, longest: int = LONGEST, least:
     empty text has no words.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frequent = np.frombuffer(pairs.value, "u1")
         for batch in batches:
             for lang, rows in batch.groupby("lang"):
-                for counts in suffix_counts(rows["text"], longest):
+                for counts in suffix_counts(rows["text"], frequent, longest):
                     yield pd.DataFrame({"lang": lang, "suffix": [*counts], "n": [*counts.values()]})
 
     texts = documents.where("text is not null").select(
         F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    pairs = documents.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
     suffixes = materialise(texts.mapInPandas(read, "lang string, suffix binary, n long"))
     counts = materialise(phrase_counts(suffixes, longest, least))
     totals = suffixes.groupBy("lang").agg(F.sum("n").alias("n"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from sediment.llm import phrases
@@ -73,7 +74,10 @@ def test_phrases_of_odd_rows(spark):
 
 def test_suffixes_reach_across_blocks(monkeypatch):
     texts = ["a b c d e. f g", "", "a b c d e"] * 3
-    whole = sum(phrases.suffix_counts(texts), Counter())
+    every = np.full(1 << phrases.SLOT_BITS - 3, 255, "u1")
+    whole = sum(phrases.suffix_counts(texts, every), Counter())
     monkeypatch.setattr(phrases, "BLOCK", 3)
-    assert sum(phrases.suffix_counts(texts), Counter()) == whole
+    assert sum(phrases.suffix_counts(texts, every), Counter()) == whole
     assert whole[b"b\0c\0d\0e"] == 6 and whole[b"f\0g"] == 3
+    alone = sum(phrases.suffix_counts(texts, every * 0), Counter())
+    assert alone == Counter({b"f": 3, b"g": 3} | dict.fromkeys([b"a", b"b", b"c", b"d", b"e"], 6))
