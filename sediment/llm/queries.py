@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sediment.llm import (
     bpe,
+    conversation_repair,
     line_dedup,
     ngram_join,
     packing,
@@ -149,3 +150,22 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
                 F.sha2(joined("turns"), 256).alias("turns_sha256"),
                 F.length(joined("targets")).cast("long").alias("loss_chars"),
                 F.sha2(joined("targets"), 256).alias("loss_sha256"), "formatted_chars"))
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns of each of ``conversations``.
+
+    ``turns`` has conv_id, turn, role and text; a conversation without any has no faults.
+    """
+    judged = materialise(conversation_repair.judge_turns(turns))
+    audits = conversation_repair.audit_conversations(judged)
+    repaired = conversation_repair.repair_turns(judged, audits)
+    line = F.struct("at", F.concat("role", F.lit(":"), "text").alias("line"))
+    texts = repaired.groupBy("conv_id").agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(line)), lambda t: t["line"]), "\n").alias("text"))
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return (conversations.select("conv_id").distinct().join(audits, "conv_id", "left")
+            .join(texts, "conv_id", "left")
+            .select("conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+                    F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.sha2(F.coalesce("text", F.lit("")), 256).alias("repaired_sha256")))
