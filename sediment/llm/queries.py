@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sediment.llm import (
     bpe,
     conversation_repair,
+    language_model,
     line_dedup,
     ngram_join,
     packing,
@@ -132,6 +133,16 @@ def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     return phrases.collocations(_table(spark, data_dir, "documents"), 2000)
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from the six sevenths not held out."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = language_model.fit(documents.where(~held_out))
+    return language_model.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """What can be read back from formatted conversations: turns and targets, as digests."""
     from sediment.llm import chat
