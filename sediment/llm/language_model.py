@@ -82,6 +82,23 @@ def count_words(documents: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> pd.DataFrame:
+    """The rows of ``counts`` (word, c) above the lowest count that leaves at most ``most`` words.
+
+    Counts are compared in steps of 4%, so only a few hundred sums and the words come here.
+    """
+    level = F.floor(F.log2("c") * 16)
+    sizes = dict(counts.groupBy(level).count().collect())
+    lowest, left = float("inf"), most
+    for step in sorted(sizes, reverse=True):
+        left -= sizes[step]
+        if left < 0:
+            break
+        lowest = step
+    return counts.where(level >= lowest).toPandas().sort_values(
+        ["c", "word"], ascending=[False, True], ignore_index=True)
+
+
 def fit(documents: DataFrame, rounds: int = ROUNDS) -> Model:
     """A model of all texts in ``documents`` (doc_id, text); a null text is empty."""
     counts = materialise(count_words(documents))
@@ -89,7 +106,7 @@ def fit(documents: DataFrame, rounds: int = ROUNDS) -> Model:
     is_end = F.octet_length("word") == 0
     tokens, distinct, ends = counts.agg(
         number("c"), F.count("*"), number(F.when(is_end, F.col("c")))).first()
-    top = counts.where(~is_end).orderBy(F.desc("c"), "word").limit(COUNTED).toPandas()
+    top = frequent_words(counts.where(~is_end), COUNTED)
     words = documents.sparkSession.sparkContext.broadcast([bytes(w) for w in top["word"]])
     model = Model(counts, tokens, distinct, ends, words, top["c"].to_numpy("int64"), {})
     weights = recurrent.start_weights(

@@ -8,7 +8,7 @@ anew with each text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -64,27 +64,31 @@ def _step(weights: Weights, ids: np.ndarray, state: np.ndarray) -> tuple[np.ndar
 def _softmax(scores: np.ndarray) -> np.ndarray:
     # Biases are logarithms of shares, so only a broken network could reach the bound.
     np.exp(np.minimum(scores, 60, out=scores), out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
+    scores /= (scores @ np.ones(scores.shape[1], scores.dtype))[:, None]
     return scores
 
 
-def _members(ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each class in ``ids`` with the places of its words."""
-    of = ids // MEMBERS
+def _by_class(ids: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that puts the words of a class together, and the part of it for each class."""
+    of = (ids // MEMBERS).astype("i2")
     order = np.argsort(of, kind="stable")
-    cuts = np.searchsorted(of[order], np.arange(CLASSES + 1))
-    for c in np.flatnonzero(np.diff(cuts)):
-        yield int(c), order[cuts[c]:cuts[c + 1]]
+    cuts = np.searchsorted(of[order], np.arange(CLASSES + 1)).tolist()
+    return order, [(c, slice(cuts[c], cuts[c + 1])) for c in range(CLASSES) if cuts[c] < cuts[c + 1]]
 
 
 def _log_odds(weights: Weights, states: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Natural logarithm of the probability of each word, given the state before it."""
     rows = np.arange(len(ids))
+    order, classes = _by_class(ids)
+    states, ids = states[order], ids[order]
     chance = _softmax(states @ weights["class"] + weights["class_bias"])[rows, ids // MEMBERS]
-    for c, at in _members(ids):
-        inside = _softmax(states[at] @ weights["word"][c] + weights["word_bias"][c])
-        chance[at] *= inside[np.arange(len(at)), ids[at] % MEMBERS]
-    return np.log(np.maximum(chance, 1e-30), dtype="f8")
+    member = ids % MEMBERS
+    for c, part in classes:
+        inside = _softmax(states[part] @ weights["word"][c] + weights["word_bias"][c])
+        chance[part] *= inside[rows[:len(inside)], member[part]]
+    found = np.empty(len(ids))
+    found[order] = np.log(np.maximum(chance, 1e-30))
+    return found
 
 
 def text_scores(weights: Weights, texts: list[np.ndarray]) -> np.ndarray:
@@ -153,18 +157,22 @@ def _learn_window(weights: Weights, past: Weights, before: np.ndarray, ids: np.n
         steps.append((state, *kept))
         states.append(after)
         state = after
-    flat, wanted = np.concatenate(states), ids.ravel()
+    rows, wanted = np.arange(ids.size), ids.ravel()
+    order, classes = _by_class(wanted)
+    flat, wanted = np.concatenate(states)[order], wanted[order]
     wrong = _softmax(flat @ weights["class"] + weights["class_bias"])
-    wrong[np.arange(len(wanted)), wanted // MEMBERS] -= 1
+    wrong[rows, wanted // MEMBERS] -= 1
     grads = {"class": flat.T @ wrong, "class_bias": wrong.sum(axis=0),
              "word": np.zeros_like(weights["word"]), "word_bias": np.zeros_like(weights["word_bias"])}
-    pull = wrong @ weights["class"].T
-    for c, at in _members(wanted):
-        here = flat[at]
-        wrong = _softmax(here @ weights["word"][c] + weights["word_bias"][c])
-        wrong[np.arange(len(at)), wanted[at] % MEMBERS] -= 1
-        grads["word"][c], grads["word_bias"][c] = here.T @ wrong, wrong.sum(axis=0)
-        pull[at] += wrong @ weights["word"][c].T
+    pulled = wrong @ weights["class"].T
+    member = wanted % MEMBERS
+    for c, part in classes:
+        wrong = _softmax(flat[part] @ weights["word"][c] + weights["word_bias"][c])
+        wrong[rows[:len(wrong)], member[part]] -= 1
+        grads["word"][c], grads["word_bias"][c] = flat[part].T @ wrong, wrong.sum(axis=0)
+        pulled[part] += wrong @ weights["word"][c].T
+    pull = np.empty_like(pulled)
+    pull[order] = pulled
     pull = pull.reshape(len(states), -1, STATE)
 
     back = np.zeros_like(state)
@@ -182,9 +190,9 @@ def _learn_window(weights: Weights, past: Weights, before: np.ndarray, ids: np.n
         back = (back * update + given[t] @ weights["state"].T) * (before[t] != END)[:, None]
         given[t, :, 2 * STATE:] = new
     words, read = np.unique(before.ravel(), return_inverse=True)
-    order = np.argsort(read, kind="stable")
-    sums = np.add.reduceat(given.reshape(-1, 3 * STATE)[order],
-                           np.searchsorted(read[order], np.arange(len(words))))
+    # Column by column, which numpy adds up faster than whole rows.
+    sums = np.stack([np.bincount(read, column, len(words))
+                     for column in given.reshape(-1, 3 * STATE).T], axis=1).astype(given.dtype)
     scale = 1 / np.sqrt(len(wanted))
     for name, grad in [*grads.items(), ("input", sums)]:
         rows = words if name == "input" else slice(None)
