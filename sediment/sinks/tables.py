@@ -3,8 +3,9 @@
 Tables are Parquet tables in a Spark catalog. A name in a configured catalog plugin
 (``catalog.namespace.table``, e.g. Iceberg) is written with the atomic ``writeTo`` operations
 (``createOrReplace``, ``overwrite``, ``overwritePartitions``, ``append``). The built-in session
-catalog has no snapshots, so there an overwrite is not atomic; jobs are written so that
-re-running them after a stop rebuilds every table from its inputs.
+catalog has no snapshots: there a new version is written as a table of its own and takes the old
+one's name when it is complete. A write that fails leaves the old table; only between two renames
+does a reader find no table.
 
 Every write counts its rows with an :class:`~pyspark.sql.Observation` attached to the written
 plan, so logging a row count costs no second pass over the data.
@@ -53,6 +54,11 @@ def in_catalog_plugin(spark: SparkSession, name: str) -> bool:
             and spark.conf.get(f"spark.sql.catalog.{parts[0]}", None) is not None)
 
 
+def _local_name(name: str) -> str:
+    """``name`` without the session catalog in front, which some statements don't accept."""
+    return name.removeprefix("spark_catalog.")
+
+
 def _observed(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
     obs = Observation(label)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
@@ -81,13 +87,50 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
             v2 = v2.partitionedBy(*[F.col(c) for c in partition_by])
         v2.createOrReplace()
         return _log_write(name, df, obs)
-    writer = out.write.format("parquet").mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    with _new_version(df.sparkSession, name) as version:
+        # Without rows this only makes the table, with its partitioning.
+        df.limit(0).write.format("parquet").partitionBy(*partition_by).saveAsTable(version)
+        _fill(version, out, partition_by)
     return _log_write(name, df, obs)
 
 
+@contextmanager
+def _new_version(spark: SparkSession, name: str) -> Iterator[str]:
+    """The name of a table to be made, which then takes the place of ``name``.
+
+    If the block fails, the new table is dropped and the old one stays. Partitions are registered
+    at the end, as catalogs differ in whether a rename moves them.
+    """
+    name, tag = _local_name(name), uuid.uuid4().hex[:12]
+    new, old = f"{name}__new_{tag}", f"{name}__old_{tag}"
+    replaces = table_exists(spark, name)
+    try:
+        yield new
+        if replaces:
+            spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+        try:
+            spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+        except Exception:
+            if replaces:
+                spark.sql(f"ALTER TABLE {old} RENAME TO {name}")
+            raise
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {new}")
+        raise
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(name)
+    if replaces:
+        spark.sql(f"DROP TABLE {old}")
+
+
+def _fill(table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    """Write ``rows`` into the folder of an empty table, without registering partitions."""
+    about = rows.sparkSession.sql(f"DESCRIBE TABLE EXTENDED {table}").where(
+        "col_name = 'Location'").first()
+    rows.write.mode("append").partitionBy(*partition_by).parquet(about["data_type"])
+
+
 def _case_key(spark: SparkSession):
     sensitive = spark.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
     return (lambda s: s) if sensitive else (lambda s: s.lower())
@@ -130,14 +173,11 @@ def overwrite_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     """Replace all rows of a table and keep its stored schema; create it if missing.
 
     An incompatible schema raises ``ValueError`` before any row changes. With ``recreate`` the
-    table is dropped first, so a changed schema is accepted. Re-running is idempotent. The
-    overwrite is static (every partition is replaced) whatever the session's partition
-    overwrite mode.
+    table is replaced with its schema, so a changed one is accepted. Re-running is idempotent.
+    Every partition is replaced whatever the session's partition overwrite mode.
     """
     spark = df.sparkSession
-    if recreate:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    if not table_exists(spark, name):
+    if recreate or not table_exists(spark, name):
         return replace_table(df, name, partition_by)
     stored = spark.table(name)
     aligned = align_to_schema(df, stored.schema)
@@ -145,18 +185,15 @@ def overwrite_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     if in_catalog_plugin(spark, name):
         aligned.writeTo(name).overwrite(F.lit(True))
         return _log_write(name, aligned, obs)
-    mode_key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(mode_key, "static")
-    spark.conf.set(mode_key, "static")
-    try:
-        aligned.write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(mode_key, previous)
+    partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    with _new_version(spark, name) as version:
+        spark.sql(f"CREATE TABLE {version} LIKE {_local_name(name)}")
+        _fill(version, aligned, partitions)
     return _log_write(name, aligned, obs)
 
 
 def recreate_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> int:
-    """Drop the table if it exists and load it again, accepting a new schema."""
+    """Load the table anew, accepting a new schema."""
     return overwrite_table(df, name, partition_by, recreate=True)
 
 
@@ -192,16 +229,16 @@ def materialise(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialise`, for use in a ``with`` block; the staged files are deleted when it
-    ends."""
+    """Like :func:`materialise`, for use in a ``with`` block; the staged files are deleted after it.
+
+    They stay if the block fails, as they may hold the only copy of rows that it was replacing.
+    """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark)}/staged/{uuid.uuid4().hex}"
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    try:
-        df.write.parquet(path)
-        yield spark.read.schema(df.schema).parquet(path)
-    finally:
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    df.write.parquet(path)
+    yield spark.read.schema(df.schema).parquet(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def overwrite_partitions(df: DataFrame, name: str, partition_by: Sequence[str]) -> int:

@@ -4,9 +4,19 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 from sediment.operators.customers import customer_summary
 from sediment.plans import customers
-from sediment.sinks.tables import in_catalog_plugin, staged
+from sediment.sinks.tables import (
+    in_catalog_plugin,
+    overwrite_table,
+    recreate_table,
+    replace_table,
+    staged,
+)
 from sediment.streaming.common import upsert_by_key
 from sediment.workspace import Workspace, shared_root
 
@@ -43,3 +53,30 @@ def test_upserts_replace_rows_and_leave_no_staged_files(spark):
         assert rows.count() == 3
         assert len(set(folder.glob("*")) - before) == 1
     assert set(folder.glob("*")) == before
+
+
+def failing(df):
+    """``df`` with an error that arises while its rows are written."""
+    return df.withColumn("n", F.when(F.col("n") < 100, F.col("n")).otherwise(
+        F.raise_error(F.lit("made to fail")).cast("int")))
+
+
+@pytest.mark.parametrize("partitions", [[], ["k"]])
+@pytest.mark.parametrize("catalog", ["", "spark_catalog."])
+def test_failed_writes_leave_the_old_table(spark, partitions, catalog):
+    ws = Workspace.create(spark)
+    name = catalog + ws.table("t")
+    rows = lambda: sorted((r.n, r.k) for r in spark.table(name).collect())
+    old = spark.createDataFrame([(1, "a b"), (2, "C"), (3, "c")], "n int, k string")
+    replace_table(old, name, partitions)
+    for write in (replace_table, overwrite_table, recreate_table):
+        with pytest.raises(PySparkException):
+            write(failing(spark.createDataFrame([(7, "a b"), (100, "x")], "n int, k string")), name)
+        assert rows() == [(1, "a b"), (2, "C"), (3, "c")]
+    assert [t.name for t in spark.catalog.listTables(ws.namespace)] == ["t"]
+    overwrite_table(spark.createDataFrame([("z", 9)], "k string, n int"), name)
+    assert rows() == [(9, "z")] and spark.table(name).where("k = 'z'").count() == 1
+    assert [c.name for c in spark.catalog.listColumns(name) if c.isPartition] == partitions
+    # A table may be replaced by rows read from it, and by other columns.
+    replace_table(spark.table(name).select((F.col("n") + 1).alias("m")), name)
+    assert [tuple(r) for r in spark.table(name).collect()] == [(10,)]
