@@ -80,6 +80,37 @@ def gold_denormalised(silver: DataFrame, points: DataFrame) -> DataFrame:
     return null_safe_join(silver, points, POINT_KEYS, "left")
 
 
+def published_value(value: Column, decimals: Column) -> Column:
+    """``value`` rounded to ``decimals``, halves away from zero, as its shortest text reads.
+
+    So 2.5 gives 3.0 and -0.25 with one decimal -0.3, and zero has no sign. NaN becomes null,
+    infinity stays. Numbers from 1e15 on and more than nine decimals are left as they are.
+    """
+    # Rounding wants a constant number of decimals; 22 digits hold those of any double in reach.
+    exact = value.cast("string").cast("decimal(38,22)")
+    rounded = F.coalesce(*[F.when(decimals == d, F.round(exact, d).cast("double"))
+                           for d in range(10)], value)
+    return F.when(F.abs(value) < 1e15, rounded).when(~F.isnan(value), value)
+
+
+def point_documents(current: DataFrame, parameters: DataFrame) -> DataFrame:
+    """One document per point: a series for each parameter, with its unit and dated values.
+
+    Series are ordered by parameter code and values by date. Values are collected per point and
+    parameter first, so the rows of a busy point are gathered by many tasks.
+    """
+    units = parameters.select("parameter_code", F.col("parameter_unit").alias("unit"), "decimals")
+    values = current.join(broadcast_if_small(units), "parameter_code").select(
+        *POINT_KEYS, "parameter_code", "unit",
+        F.struct("date", published_value(F.col("value"), F.col("decimals")).alias("value"))
+        .alias("entry"))
+    series = values.groupBy(*POINT_KEYS, "parameter_code", "unit").agg(
+        F.array_sort(F.collect_list("entry")).alias("points"))
+    return series.groupBy(*POINT_KEYS).agg(
+        F.array_sort(F.collect_list(F.struct("parameter_code", "unit", "points"))).alias("series"),
+        F.sum(F.size("points")).cast("long").alias("entries"))
+
+
 # ---------------------------------------------------------------- quality checks on landed rows
 
 def bad_dates(rows: DataFrame) -> DataFrame:

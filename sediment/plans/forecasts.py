@@ -210,6 +210,14 @@ def forecast_latest_run_merge(spark: SparkSession, data_dir: str, batches: int =
     return read_table(spark, ws.table("forecast_current")).select(*FC.CURRENT_COLUMNS)
 
 
+def forecast_point_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current forecast as one nested document per point, in a table of its own."""
+    ws = Workspace.create(spark, "forecast")
+    documents = FC.point_documents(current_rows(spark, data_dir), parameters(spark, data_dir))
+    replace_table(documents, ws.table("forecast_documents"))
+    return read_table(spark, ws.table("forecast_documents"))
+
+
 # ---------------------------------------------------------------- incremental load with resume
 
 def landing_batch(batch_days: int) -> F.Column:
