@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = " \t\n\v\f\r"
@@ -69,9 +69,14 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS,
         drops, (F.col("doc_id") == F.col("__doc_id")) & (F.col("__hash") == F.col("__text_hash")),
         "left")
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__drop"))
+
+    def without_dropped(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__drop"))
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    # As the argument of a function the lines are split once, not for every line that stays.
     text = F.when(F.col("__drop").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+        F.get(F.transform(F.array(lines), without_dropped), F.lit(0)))
     return joined.withColumns({
         "n_lines": F.size(lines).cast("long"),
         "n_dropped": F.coalesce(F.size(F.array_distinct("__drop")), F.lit(0)).cast("long"),
