@@ -8,6 +8,8 @@ both an identifier and a secret. Everything runs as column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ BASE = 3
 #: Code points between two parts of one credential, at most.
 SCOPE = 200
 MASK = "[SECRET]"
+#: Matches taken together while their places are added up.
+BLOCK = 200
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -42,12 +46,35 @@ def _spans(text: Column, found: Column, pattern: str, kind: int, keep: Column) -
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
         return F.struct(
             end.alias("at"),
-            F.when(part["keep"], F.array_append(seen["spans"], span)).otherwise(seen["spans"])
-            .alias("spans"))
+            F.when(part["keep"], F.array_append(seen["out"], span)).otherwise(seen["out"])
+            .alias("out"))
+
+    return F.when(F.size(found) > 0, _walk(parts, add, _SPANS)).otherwise(F.array().cast(_SPANS))
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _walk(items: Column, add: Callable[[Column, Column], Column], kind: str) -> Column:
+    """Go through ``items`` with a place and a list that grows, and return the list.
+
+    ``add`` takes a struct (at, out) and an item and returns the next struct. Appending copies the
+    list, so items are taken in blocks whose lists stay short.
+    """
+    start = lambda at: F.struct(at.alias("at"), F.array().cast(kind).alias("out"))
+
+    def add_block(seen: Column, block: Column) -> Column:
+        return _bind(F.aggregate(block, start(seen["at"]), add), lambda done: F.struct(
+            done["at"].alias("at"), F.array_append(seen["out"], done["out"]).alias("out")))
+
+    def blocks(items: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+        return F.transform(firsts, lambda first: F.slice(items, first, F.lit(BLOCK)))
 
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(parts, zero, add, lambda x: x["spans"])
-                  ).otherwise(F.array().cast(_SPANS))
+    zero = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("out"))
+    return F.aggregate(_bind(items, blocks), zero, add_block, lambda seen: F.flatten(seen["out"]))
 
 
 def _near(span: Column, others: Column, scope: int) -> Column:
@@ -103,16 +130,15 @@ def mask_secrets(documents: DataFrame, scope: int = SCOPE, mask: str = MASK) ->
     they are.
     """
     def cut(seen: Column, span: Column) -> Column:
-        ahead = span["start"] >= seen["at"]
         gap = F.substring(F.col("text"), seen["at"] + 1, span["start"] - seen["at"])
         return F.struct(
             F.greatest(seen["at"], span["end"]).alias("at"),
-            F.when(ahead, F.concat(seen["text"], gap, F.lit(mask))).otherwise(seen["text"])
-            .alias("text"))
+            F.when(span["start"] >= seen["at"], F.array_append(
+                seen["out"], F.concat(gap, F.lit(mask)))).otherwise(seen["out"]).alias("out"))
 
-    zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate("secrets", zero, cut, lambda seen: F.concat(
-        seen["text"], F.substring(F.col("text"), seen["at"] + 1, F.length("text"))))
+    rest = F.substring(F.col("text"), F.array_max(F.transform("secrets", lambda s: s["end"])) + 1,
+                       F.length("text"))
+    masked = F.concat(F.array_join(_walk(F.col("secrets"), cut, "array<string>"), ""), rest)
     return find_secrets(documents, scope).withColumn(
         "text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).drop("secrets")
 
