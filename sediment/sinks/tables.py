@@ -4,8 +4,8 @@ Tables are Parquet tables in a Spark catalog. A name in a configured catalog plu
 (``catalog.namespace.table``, e.g. Iceberg) is written with the atomic ``writeTo`` operations
 (``createOrReplace``, ``overwrite``, ``overwritePartitions``, ``append``). The built-in session
 catalog has no snapshots: there a new version is written as a table of its own and takes the old
-one's name when it is complete. A write that fails leaves the old table; only between two renames
-does a reader find no table.
+one's name when it is complete. A write that fails leaves the old table; only between dropping the
+old one and the rename does a reader find no table.
 
 Every write counts its rows with an :class:`~pyspark.sql.Observation` attached to the written
 plan, so logging a row count costs no second pass over the data.
@@ -101,27 +101,19 @@ def _new_version(spark: SparkSession, name: str) -> Iterator[str]:
     If the block fails, the new table is dropped and the old one stays. Partitions are registered
     at the end, as catalogs differ in whether a rename moves them.
     """
-    name, tag = _local_name(name), uuid.uuid4().hex[:12]
-    new, old = f"{name}__new_{tag}", f"{name}__old_{tag}"
-    replaces = table_exists(spark, name)
+    name = _local_name(name)
+    new = f"{name}__new_{uuid.uuid4().hex[:12]}"
     try:
         yield new
-        if replaces:
-            spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
-        try:
-            spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
-        except Exception:
-            if replaces:
-                spark.sql(f"ALTER TABLE {old} RENAME TO {name}")
-            raise
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {new}")
         raise
+    # The old table goes before the rename: its partitions may name folders that the new one gets.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         spark.catalog.refreshTable(name)
-    if replaces:
-        spark.sql(f"DROP TABLE {old}")
 
 
 def _fill(table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:

@@ -68,7 +68,9 @@ def test_failed_writes_leave_the_old_table(spark, partitions, catalog):
     name = catalog + ws.table("t")
     rows = lambda: sorted((r.n, r.k) for r in spark.table(name).collect())
     old = spark.createDataFrame([(1, "a b"), (2, "C"), (3, "c")], "n int, k string")
-    replace_table(old, name, partitions)
+    for _ in range(3):
+        replace_table(old, name, partitions)
+        assert rows() == [(1, "a b"), (2, "C"), (3, "c")]
     for write in (replace_table, overwrite_table, recreate_table):
         with pytest.raises(PySparkException):
             write(failing(spark.createDataFrame([(7, "a b"), (100, "x")], "n int, k string")), name)
