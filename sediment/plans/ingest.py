@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sediment.operators.cleaning import with_lineage
 from sediment.sinks.tables import overwrite_table, read_table
-from sediment.sources.csv import land_csv, read_csv
+from sediment.sources.csv import LINE_COLUMNS, land_csv, read_csv, read_csv_lines
 from sediment.sources.inputs import read_input
 from sediment.workspace import Workspace
 
+log = logging.getLogger("sediment.ingest")
+
 
 def ingest_csv(ws: Workspace, path: str, table: str, sep: str = ",", encoding: str = "UTF-8",
                types: Mapping[str, T.DataType | str] | T.StructType | None = None,
@@ -31,6 +35,31 @@ def ingest_csv(ws: Workspace, path: str, table: str, sep: str = ",", encoding: s
     return overwrite_table(with_lineage(raw), ws.table(table), recreate=drop_if_exists)
 
 
+def ingest_checked_csv(ws: Workspace, path: str, table: str, schema: T.StructType,
+                       sep: str = ",", encoding: str = "UTF-8", fail: bool = False,
+                       **options: str) -> dict[str, int]:
+    """Load landed CSV of one record per line into ``table``, and malformed lines into
+    ``<table>_quarantine`` with their text, file and reason.
+
+    With ``fail`` a malformed line fails the load instead, and both tables stay as they were.
+    Returns the rows written to each; together they are the lines of the files.
+    """
+    lines = read_csv_lines(ws.spark, path, schema, sep, encoding, **options)
+    fine = F.col("reason").isNull()
+    if fail:
+        error = F.raise_error(F.concat_ws(" ", "reason", F.lit("in"), "_source_file"))
+        good = lines.where(F.when(fine, F.lit(True)).otherwise(error.cast("boolean")))
+    else:
+        good = lines.where(fine)
+    good = with_lineage(good.drop("bad_record", "reason"), source_file=F.col("_source_file"))
+    bad = with_lineage(lines.where(~fine).select(*LINE_COLUMNS), source_file=F.col("_source_file"))
+    counts = {table: overwrite_table(good, ws.table(table))}
+    quarantine = f"{table}_quarantine"
+    counts[quarantine] = overwrite_table(bad, ws.table(quarantine))
+    log.info("checked CSV row counts: %s", counts)
+    return counts
+
+
 def csv_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the signup rows as a comma-separated UTF-8 CSV and ingest them with their own
     column types into ``bronze_signups``; a second load leaves the same rows."""

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,34 +92,61 @@ def land_csv_files(df: DataFrame, root: str, file_column: str, sep: str = ",",
     itself is kept in the file unless ``keep_file_column`` is false. Returns the number of files
     landed.
     """
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    key = "_landing_file"
-    staged = _writable(df, encoding).withColumn(key, F.col(file_column))
+    staged = _writable(df, encoding).withColumn(_FILE_KEY, F.col(file_column))
     if not keep_file_column:
         staged = staged.drop(file_column)
-    # An explicit task count: adaptive execution would otherwise merge the small shuffle into
-    # one task that writes every file in turn.
-    tasks = max(spark.sparkContext.defaultParallelism, 1) * 2
-    (staged.repartition(tasks, F.col(key)).write
-     .partitionBy(key).options(**_dialect(sep, encoding))
-     .option("nullValue", "").option("emptyValue", '""').csv(staging))
+    return _land_named(staged.repartition(_write_tasks(df), F.col(_FILE_KEY)), root,
+                       lambda w, path: w.options(**_dialect(sep, encoding))
+                       .option("nullValue", "").option("emptyValue", '""').csv(path))
+
+
+def land_lines(lines: DataFrame, root: str, header: str) -> int:
+    """Write one UTF-8 text file per ``file`` at ``root/<file>``: ``header``, then its lines.
+
+    ``lines`` has the columns ``file``, ``line`` and, if their order matters, ``place``. Each line
+    is written as it is and ends in one line feed. Returns the number of files landed.
+    """
+    place = F.col("place") if "place" in lines.columns else F.lit(0)
+    body = lines.select(F.col("file").alias(_FILE_KEY), F.lit(1).alias("part"),
+                        place.alias("place"), "line")
+    heads = body.groupBy(_FILE_KEY).agg(F.lit(0).alias("part"), F.min("place").alias("place"),
+                                        F.lit(header).alias("line"))
+    rows = (heads.union(body).repartition(_write_tasks(lines), F.col(_FILE_KEY))
+            .sortWithinPartitions(_FILE_KEY, "part", "place").select(_FILE_KEY, "line"))
+    return _land_named(rows, root, lambda w, path: w.option("lineSep", "\n").text(path))
+
+
+#: Partition column that holds a staged file's final name.
+_FILE_KEY = "_landing_file"
+
+
+def _write_tasks(df: DataFrame) -> int:
+    """An explicit task count for named files: adaptive execution would otherwise merge a small
+    shuffle into one task that writes every file in turn."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, 1) * 2
+
+
+def _land_named(rows: DataFrame, root: str, write: Callable[[DataFrameWriter, str], None]) -> int:
+    """Write ``rows`` into a staging folder, then rename each file to its place under ``root``."""
+    spark = rows.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target_root = root.rstrip("/")
+    staging = f"{target_root}/_staging-{uuid.uuid4().hex[:12]}"
+    write(rows.write.partitionBy(_FILE_KEY), staging)
     stage_path = jvm.org.apache.hadoop.fs.Path(staging)
     fs = stage_path.getFileSystem(conf)
-    target_root = root.rstrip("/")
 
     def move(status) -> int:
         # One landed file: the single part file of its staging folder, renamed into place.
         name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(f"{key}="):
+        if not status.isDirectory() or not name.startswith(f"{_FILE_KEY}="):
             return 0
-        relative = unquote(name[len(key) + 1:])
+        relative = unquote(name[len(_FILE_KEY) + 1:])
         if relative.startswith("/") or ".." in relative.split("/"):
             raise ValueError(f"refusing to land outside the raw zone: {relative!r}")
         parts = [s for s in fs.listStatus(status.getPath())
-                 if s.getPath().getName().endswith(".csv")]
+                 if s.getPath().getName().startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file for {relative!r}, found {len(parts)}")
         target = jvm.org.apache.hadoop.fs.Path(f"{target_root}/{relative}")
@@ -184,3 +211,62 @@ def read_csv(spark: SparkSession, path: str | list[str], sep: str = ",", encodin
         text(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType)
         else F.col(f"`{f.name}`") for f in df.schema.fields
     ])
+
+
+#: Columns that :func:`read_csv_lines` adds.
+LINE_COLUMNS = ("bad_record", "reason", "_source_file")
+
+
+def read_csv_lines(spark: SparkSession, path: str | list[str], schema: T.StructType,
+                   sep: str = ",", encoding: str = "UTF-8", **options: str) -> DataFrame:
+    """Read CSV files of one record per line, keeping malformed lines instead of cutting them.
+
+    Returns the columns of ``schema`` with ``bad_record``, ``reason`` and ``_source_file``, one row
+    per line. A malformed line has null values, its exact text in ``bad_record``, and a reason:
+
+    * ``open_quote``: a quote that the line doesn't close,
+    * ``too_many_fields``: more fields than ``schema`` has columns,
+    * ``bad_value``: a value that doesn't fit its column's type.
+
+    Missing last fields are null, an empty field is null and ``""`` is the empty text. Empty lines
+    and lines that hold the column names are left out. As a line break always ends a record, a
+    malformed line changes no other, and large files are read by many tasks.
+    """
+    line = F.col("value")
+    if jvm_encoding(encoding) != "UTF-8":
+        line = F.decode(line.cast("binary"), jvm_encoding(encoding))
+    lines = (spark.read.option("lineSep", "\n").options(**options).text(path)
+             .select(F.regexp_replace(line, "\r$", "").alias("line"),
+                     F.col("_metadata.file_path").alias("_source_file")))
+    # A doubled quote inside a quoted value closes one quoted part and opens the next.
+    plain = F.regexp_replace("line", '"[^"]*"', "")
+    width = len(schema.fields)
+    found = lines.where(
+        (F.col("line") != "")
+        & (F.translate(F.ltrim(F.col("line"), F.lit("\ufeff")), '"', "") != sep.join(schema.names))
+    ).withColumns({
+        "open": F.contains(plain, F.lit('"')),
+        "fields": F.length(plain) - F.length(F.replace(plain, F.lit(sep), F.lit(""))) + 1,
+    })
+    known = F.when(F.col("open"), "open_quote").when(F.col("fields") > width, "too_many_fields")
+    # Missing separators are added, so that the parser complains about nothing but values.
+    whole = F.concat("line", F.repeat(F.lit(sep), F.greatest(width - F.col("fields"), F.lit(0))))
+    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parser = _dialect(sep, "UTF-8") | {"header": "false", "mode": "PERMISSIVE",
+                                       "emptyValue": _QUOTED_EMPTY,
+                                       "columnNameOfCorruptRecord": "_malformed"}
+    parsed = found.withColumn("known", known).withColumn(
+        "row", F.when(F.col("known").isNull(),
+                      F.from_csv(whole, f"{types}, `_malformed` string", parser)))
+    reason = F.coalesce("known", F.when(F.col("row._malformed").isNotNull(), "bad_value"))
+    checked = parsed.withColumn("reason", reason)
+    bad = F.col("reason").isNotNull()
+
+    def value(field: T.StructField) -> Column:
+        v = F.col(f"row.`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            v = F.when(v == _QUOTED_EMPTY, F.lit("")).otherwise(v)
+        return F.when(~bad, v).alias(field.name)
+
+    return checked.select(*[value(f) for f in schema.fields],
+                          F.when(bad, F.col("line")).alias("bad_record"), "reason", "_source_file")
