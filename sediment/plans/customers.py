@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sediment.functions.temporal import utc_date
 from sediment.operators import customers as C
 from sediment.operators.cleaning import with_lineage
+from sediment.operators.joins import semi_join_small
 from sediment.operators.orders import order_totals
 from sediment.operators.runs import completion_events
 from sediment.sinks.outbox import append_events
@@ -26,10 +29,13 @@ from sediment.sinks.tables import (
 )
 from sediment.sources.csv import land_csv, land_csv_files, read_csv
 from sediment.sources.inputs import read_input
+from sediment.streaming.common import upsert_by_key
 from sediment.workspace import Workspace
 
 log = logging.getLogger("sediment.customers")
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
 BRONZE_COLUMNS = ("id", "name", "email", "age", "country", "revenue", "signup_date",
                   "landed_file", "landed_at", "_ingested_at", "_source_file")
 SILVER_COLUMNS = ("id", "name", "email", "age", "country", "revenue", "signup_date",
@@ -91,7 +97,8 @@ def run_customer_job(ws: Workspace, rows: DataFrame, run_id: str | None = None)
     """The whole customer job over ``rows``: land CSV, bronze, silver, gold, completion event.
 
     Each layer reads the table the previous one wrote. Re-running (also after a stop at any
-    layer) rebuilds the same tables and appends one more event. Returns the gold table.
+    layer) rebuilds the same tables, and appends an event unless ``run_id`` has one. Returns the
+    gold table.
     """
     spark = ws.spark
     landed = ws.raw("customers")
@@ -216,72 +223,81 @@ def signup_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- customer dimension
 
-def landing_ranges(rows: DataFrame, batches: int) -> list[tuple]:
-    """Split the landing period into ``batches`` consecutive ``[lo, hi)`` ranges of
-    ``landed_at``; a landing instant always falls into exactly one batch.
-
-    Only the smallest and largest instant reach the driver.
+#: Days of landings that make up one batch. Periods are counted from 1970, so a row's batch never
+#: depends on which other rows there are.
+PERIOD_DAYS = 730
+
+
+def landing_batches(silver: DataFrame, period_days: int = PERIOD_DAYS
+                    ) -> list[tuple[str, DataFrame]]:
+    """The rows of each landing period in order, with the period's name; without rows, one empty
+    batch. One number per period reaches the driver."""
+    period = F.floor(F.unix_date(utc_date("landed_at")) / F.lit(period_days))
+    found = silver.select(period.alias("period")).distinct().orderBy("period").collect()
+    landed, batches = F.col("landed_at"), []
+    for number, in found:
+        if number is None:
+            batches.append(("unknown", silver.where(landed.isNull())))
+            continue
+        first, after = (EPOCH + dt.timedelta(days=n * period_days) for n in (number, number + 1))
+        batches.append((first.date().isoformat(),
+                        silver.where((landed >= F.lit(first)) & (landed < F.lit(after)))))
+    return batches or [("none", silver)]
+
+
+def _load_batch(ws: Workspace, said: DataFrame, batch: str, store: str, table: str,
+                build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Put what a batch says about its ids into ``store``, and build their rows in ``table`` anew.
+
+    ``store`` has one partition per batch, so loading a batch again replaces what it said before;
+    a load that stopped between the two tables is repeated as well.
     """
-    lo, hi = rows.agg(F.min("landed_at"), F.max("landed_at")).first()
-    if lo is None:
-        return []
-    width = (hi - lo) / batches
-    edges = [lo + width * i for i in range(batches)] + [hi + dt.timedelta(microseconds=1)]
-    return list(zip(edges[:-1], edges[1:]))
+    store, table = ws.table(store), ws.table(table)
+    overwrite_partitions(said.withColumn("_batch", F.lit(batch)), store, ["_batch"])
+    known = read_table(ws.spark, store)
+    ids = known.where(F.col("_batch") == batch)
+    upsert_by_key(build(semi_join_small(known, ids, ["id"])), table, ["id"])
+    return read_table(ws.spark, table).drop("_bucket")
 
 
 def upsert_dimension(ws: Workspace, batch_silver: DataFrame, batch: str) -> DataFrame:
-    """Merge a batch of silver customers into ``customer_dim`` and return the current dimension.
+    """Merge a batch of silver customers into ``customer_dim`` and return the table: one current
+    row per id.
 
-    The table keeps one reduced row per id and batch, in a partition named ``batch``. A merge
-    writes that partition alone, so its cost follows the batch and not the dimension; loading a
-    batch again replaces what it said before, and late batches are as good as early ones.
+    Batches may come late or again. A repeated one holds all rows it had before, and perhaps more.
     """
-    name = ws.table("customer_dim")
-    overwrite_partitions(C.dimension_changes(batch_silver).withColumn("_batch", F.lit(batch)),
-                         name, ["_batch"])
-    return C.customer_dimension(read_table(ws.spark, name))
-
-
-def landing_batches(silver: DataFrame, batches: int) -> list[tuple[str, DataFrame]]:
-    """Silver rows in ``batches`` landing-ordered parts, each with a name."""
-    return [(lo.isoformat(), silver.where((F.col("landed_at") >= F.lit(lo))
-                                          & (F.col("landed_at") < F.lit(hi))))
-            for lo, hi in landing_ranges(silver, batches)]
+    return _load_batch(ws, C.dimension_changes(batch_silver), batch, "customer_changes",
+                       "customer_dim", C.customer_dimension)
 
 
-def customer_dimension_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Build the customer dimension by upserting silver rows in landing-ordered batches."""
+def customer_dimension_upsert(spark: SparkSession, data_dir: str,
+                              period_days: int = PERIOD_DAYS) -> DataFrame:
+    """Build the customer dimension by upserting silver rows, one landing period at a time."""
     ws = Workspace.create(spark, "medallion")
-    silver = silver_rows(spark, data_dir)
-    dimension = C.customer_dimension(C.dimension_changes(silver.limit(0)))
-    for name, part in landing_batches(silver, batches):
-        dimension = upsert_dimension(ws, part, name)
-    return dimension.select(*C.DIMENSION_COLUMNS)
+    for name, part in landing_batches(silver_rows(spark, data_dir), period_days):
+        upsert_dimension(ws, part, name)
+    return read_table(spark, ws.table("customer_dim")).select(*C.DIMENSION_COLUMNS)
 
 
 def load_history(ws: Workspace, batch_silver: DataFrame, batch: str) -> DataFrame:
-    """Add a batch of silver customers to ``customer_states`` and return all versions.
+    """Add a batch of silver customers to ``customer_history`` and return the table: every version
+    of each id.
 
-    Like the dimension, the table has one partition per batch, so a late batch finds its place in
-    time and a repeated one changes nothing.
+    A late batch finds its place in time, and a repeated one changes nothing. Only the versions of
+    the batch's ids are written anew.
     """
-    name = ws.table("customer_states")
-    overwrite_partitions(C.customer_states(batch_silver).withColumn("_batch", F.lit(batch)),
-                         name, ["_batch"])
-    return C.customer_history(read_table(ws.spark, name))
+    return _load_batch(ws, C.customer_states(batch_silver), batch, "customer_states",
+                       "customer_history", C.customer_history)
 
 
-def customer_dimension_history(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Every version of each customer with the time it was valid, from landing-ordered batches;
-    written to ``customer_history``."""
+def customer_dimension_history(spark: SparkSession, data_dir: str,
+                               period_days: int = PERIOD_DAYS) -> DataFrame:
+    """Every version of each customer with the time it was valid, kept up one landing period at a
+    time."""
     ws = Workspace.create(spark, "medallion")
-    silver = silver_rows(spark, data_dir)
-    history = C.customer_history(C.customer_states(silver.limit(0)))
-    for name, part in landing_batches(silver, batches):
-        history = load_history(ws, part, name)
-    replace_table(history, ws.table("customer_history"))
-    return read_table(spark, ws.table("customer_history"))
+    for name, part in landing_batches(silver_rows(spark, data_dir), period_days):
+        load_history(ws, part, name)
+    return read_table(spark, ws.table("customer_history")).select(*C.HISTORY_COLUMNS)
 
 
 def order_customer_asof(spark: SparkSession, data_dir: str) -> DataFrame:

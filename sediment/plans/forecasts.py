@@ -200,11 +200,12 @@ def forecast_latest_run_merge(spark: SparkSession, data_dir: str, batches: int =
     run-time batches (the result does not depend on the split)."""
     ws = Workspace.create(spark, "forecast")
     silver = silver_rows(spark, data_dir)
-    if batches == 1:
+    if batches > 1:
+        silver = materialise(silver)
+    ranges = run_time_ranges(silver, batches) if batches > 1 else []
+    if not ranges:
         merge_current(ws, silver)
-        return read_table(spark, ws.table("forecast_current")).select(*FC.CURRENT_COLUMNS)
-    silver = materialise(silver)
-    for lo, hi, last in run_time_ranges(silver, batches):
+    for lo, hi, last in ranges:
         upper = F.col("run_time") <= F.lit(hi) if last else F.col("run_time") < F.lit(hi)
         merge_current(ws, silver.where((F.col("run_time") >= F.lit(lo)) & upper))
     return read_table(spark, ws.table("forecast_current")).select(*FC.CURRENT_COLUMNS)
@@ -244,6 +245,10 @@ def load_incremental(ws: Workspace, rows: DataFrame, params: DataFrame, batch_da
             if spark.catalog.tableExists(ledger) else landings)
     # One number per period of landing days reaches the driver.
     batches = [r[0] for r in todo.select("batch").distinct().orderBy("batch").collect()]
+    if not batches and not spark.catalog.tableExists(table):
+        # Without landings the table is made all the same.
+        silver = FC.silver_forecasts(FC.bronze_forecasts(rows, params))
+        replace_table(silver.withColumn("_batch", F.lit(None).cast("long")), table, ["_batch"])
     for batch in batches[:max_batches]:
         if batch is None:
             part = rows.where(F.col("landed_at").isNull())

@@ -9,12 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sediment.sinks.tables import append_table
+from sediment.operators.joins import semi_join_small
+from sediment.sinks.tables import append_table, read_table, table_exists
 
 EVENT_TOPIC = "pipeline-events"
 OUTBOX_COLUMNS = ("run_id", "topic", "key", "value")
 
 
 def append_events(events: DataFrame, outbox_table: str) -> int:
-    """Append ``run_id, topic, key, value`` rows to the outbox table; returns the rows added."""
-    return append_table(events.select(*OUTBOX_COLUMNS), outbox_table)
+    """Append ``run_id, topic, key, value`` rows to the outbox table; returns the rows added.
+
+    Events of a run that the table already knows are left out, so an append may be repeated. Two
+    appends of one run at the same moment don't see each other.
+    """
+    events = events.select(*OUTBOX_COLUMNS)
+    if table_exists(events.sparkSession, outbox_table):
+        stored = read_table(events.sparkSession, outbox_table).select("run_id")
+        known = semi_join_small(stored, events, ["run_id"]).distinct()
+        events = events.join(known, "run_id", "left_anti")
+    return append_table(events, outbox_table)

@@ -17,6 +17,7 @@ from sediment.plans.forecasts import load_incremental, merge_current
 from sediment.sinks.tables import materialise, overwrite_table, read_table
 from sediment.sources.csv import land_csv, read_csv
 from sediment.sources.inputs import read_input
+from sediment.streaming.common import upsert_by_key
 from sediment.workspace import Workspace
 
 
@@ -46,8 +47,46 @@ def test_reapplying_a_batch_changes_nothing(spark, odd):
 
 
 def test_customer_dimension_is_independent_of_batches(spark, odd):
-    _same(customers.customer_dimension_upsert(spark, odd, batches=1),
-          customers.customer_dimension_upsert(spark, odd, batches=6))
+    for job in (customers.customer_dimension_upsert, customers.customer_dimension_history):
+        _same(job(spark, odd, period_days=100_000), job(spark, odd, period_days=365))
+
+
+def test_overlapping_loads_keep_one_row_per_customer(spark, odd):
+    silver = customers.silver_rows(spark, odd)
+    early = silver.where(F.col("landed_at") < "2023-06-01")
+    ws = Workspace.create(spark, "laws")
+    assert 0 < early.count() < silver.count()
+    for rows in (early, silver, silver):
+        for name, part in customers.landing_batches(rows):
+            customers.upsert_dimension(ws, part, name)
+    stored = read_table(spark, ws.table("customer_dim"))
+    assert stored.agg(F.sum("versions")).first()[0] == silver.count()
+    assert stored.count() == silver.select("id").distinct().count()
+
+
+def test_keyed_tables_get_more_buckets_as_they_grow(spark):
+    name = Workspace.create(spark, "laws").table("t")
+    for first in (0, 50, 90):
+        rows = spark.range(first, first + 60).withColumn("n", F.lit(first))
+        upsert_by_key(rows, name, ["id"], buckets=1, bucket_rows=20)
+    stored = read_table(spark, name)
+    assert {r.id: r.n for r in stored.collect()} == {
+        i: 0 if i < 50 else 50 if i < 90 else 90 for i in range(150)}
+    assert stored.count() == 150
+    assert {r[0].split("-")[0] for r in stored.select("_bucket").collect()} == {"16"}
+
+
+@pytest.mark.parametrize("job, table", [
+    (forecasts.forecast_latest_run_merge, "point_forecasts"),
+    (forecasts.forecast_incremental_resume, "point_forecasts"),
+    (customers.customer_dimension_upsert, "signup_rows"),
+    (customers.customer_dimension_history, "signup_rows")])
+def test_incremental_jobs_accept_an_empty_table(spark, odd, tmp_path, job, table):
+    for name in ("point_forecasts", "forecast_parameters", "signup_rows"):
+        rows = read_input(spark, odd, name)
+        (rows.limit(0) if name == table else rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = job(spark, str(tmp_path))
+    assert found.columns and found.count() == 0
 
 
 def test_customer_dimension_rerun_of_a_batch_is_a_no_op(spark, odd):
@@ -369,8 +408,9 @@ def test_customer_job_rerun_after_a_stop_gives_the_same_tables(spark, odd):
     # A stop after bronze: land and load bronze again, then the whole job once more.
     land_csv(rows, ws.raw("customers"))
     customers.ingest_bronze(ws, ws.raw("customers"), rows.schema)
-    again = customers.run_customer_job(ws, rows, run_id="run-2").drop("_aggregated_at")
-    _same(first, again)
+    for run in ("run-2", "run-1"):
+        again = customers.run_customer_job(ws, rows, run_id=run).drop("_aggregated_at")
+        _same(first, again)
     events = read_table(spark, ws.table("event_outbox"))
     assert sorted(r.run_id for r in events.collect()) == ["run-1", "run-2"]
 
