@@ -313,7 +313,8 @@ def missing_hours(silver: DataFrame, max_lead: int = 240, suffix: str = "_h1") -
         "run_time", "parameter_code",
         present.cast("int").alias("present_hours"),
         (F.lit(max_lead + 1) - present).cast("int").alias("missing_hours"),
-        F.element_at(gaps, 1).cast("int").alias("first_missing_lead"),
+        # A complete run has no gap, and so no first one.
+        F.get(gaps, F.lit(0)).cast("int").alias("first_missing_lead"),
     )
 
 
