@@ -2,10 +2,14 @@
 
 Pivots partition the unit vectors into cells by the nearest pivot. On the sphere angles obey the
 triangle inequality: a vector within angle ``r`` of one in another cell is at most ``2 r`` further
-from that cell's pivot than from its own. Each vector visits just the cells within that bound, and
-cells, cut into blocks of bounded size, join independently. The task that compares two blocks
-returns link counts and one link per vector towards its component, never all pairs. Equal vectors
-form one class first, so the copies of one vector are counted and not compared.
+from that cell's pivot than from its own. Only the vectors within that bound are compared, so cells
+without any are never paired.
+
+Cells are cut into blocks of bounded size, each stored once as one row. Tasks read the pairs of
+blocks from there, so no vector is copied for the blocks it meets, and disk use grows as the input
+does. The comparison of two blocks returns link counts and one link per vector towards its
+component, never all pairs. Equal vectors form one class first, so the copies of one vector are
+counted and not compared.
 """
 
 from __future__ import annotations
@@ -14,8 +18,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sediment.llm.components import connected, local_roots
 from sediment.llm.vector_search import usable
@@ -28,6 +33,12 @@ BLOCK, PIVOTS = 4096, 256
 ROWS = 512
 
 
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows of ``matrix`` in double precision, scaled to length one."""
+    matrix = matrix.astype(float)
+    return matrix / np.linalg.norm(matrix, axis=1)[:, None]
+
+
 def link_blocks(left: np.ndarray, right: np.ndarray, same: bool, cosine: float,
                 copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links of each vector and its local component, over the rows of ``left`` then ``right``.
@@ -71,57 +82,88 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     name = F.concat_ws(" ", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
     named = vectors.select("vec_id", "vector", F.when(compared, name).alias("key"))
     classes = materialise(named.where("key is not null").groupBy("key", "vector").agg(
-        F.min("vec_id").alias("id"), F.count("vec_id").alias("copies")).select(
-        "key", "id", "copies", F.size("vector").alias("dim"),
-        F.transform("vector", lambda x: x.cast("double")).alias("vector")))
+        F.min("vec_id").alias("id"), F.count("vec_id").alias("copies")))
     blocks = classes.count() // BLOCK + 1
-    picked: dict[int, np.ndarray] = {}
+    picked: dict[int, list[np.ndarray]] = {}
     for row in classes.orderBy(F.xxhash64("key")).limit(min(PIVOTS, blocks)).collect():
-        picked[row.dim] = [*picked.get(row.dim, []), np.array(row.vector) / np.linalg.norm(row.vector)]
+        unit = np.array(row.vector, float)
+        picked.setdefault(len(unit), []).append(unit / np.linalg.norm(unit))
     pivots = {dim: np.stack(p) for dim, p in picked.items()}
     reach = 2 * np.arccos(cosine) + 1e-9
+    single = vectors.schema["vector"].dataType.elementType == T.FloatType()
+    stored = np.float32 if single else np.float64
+
+    def angles(unit: np.ndarray) -> np.ndarray:
+        # Vectors of a length that no pivot has share one cell.
+        dim = unit.shape[1]
+        return np.arccos(np.clip(unit @ pivots.get(dim, np.zeros((1, dim))).T, -1, 1))
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for dim, some in batch.groupby("dim"):
-                unit = np.stack(some["vector"])
-                unit = unit / np.linalg.norm(unit, axis=1)[:, None]
-                angle = np.arccos(np.clip(unit @ pivots.get(dim, np.zeros((1, dim))).T, -1, 1))
-                near = angle <= angle.min(axis=1)[:, None] + reach
-                yield some[["key", "id", "copies", "dim"]].assign(
-                    cell=angle.argmin(axis=1), visits=[np.flatnonzero(v) for v in near],
-                    unit=[u.tobytes() for u in unit])
-
-    dealt = materialise(classes.mapInPandas(
-        cells, "key string, id long, copies long, dim int, cell int, visits array<int>, unit binary"))
-    sizes = dealt.groupBy("dim", "cell").agg(
-        F.floor(F.count("id") / BLOCK).cast("int").alias("last"))
+            for dim, some in batch.groupby(batch["vector"].map(len)):
+                angle = angles(unit_rows(np.stack(some["vector"])))
+                yield some[["key", "id", "copies"]].assign(
+                    dim=dim, cell=angle.argmin(axis=1),
+                    vector=[v.astype(stored).tobytes() for v in some["vector"]])
+
+    dealt = classes.mapInPandas(
+        cells, "key string, id long, copies long, dim int, cell int, vector binary")
     # At most one row per pivot: how many blocks each cell is cut into.
-    own = (dealt.join(F.broadcast(sizes), ["dim", "cell"])
-           .withColumn("block", F.pmod(F.xxhash64("key"), F.col("last") + 1).cast("int")))
-    other = sizes.select(F.col("dim").alias("to_dim"), F.col("cell").alias("to_cell"), F.explode(
-        F.sequence(F.lit(0), "last")).alias("to_block"))
-    home, away = F.struct("cell", "block"), F.struct(
-        F.col("to_cell").alias("cell"), F.col("to_block").alias("block"))
-    pairs = (own.withColumn("to", F.explode("visits"))
-             .join(F.broadcast(other), (F.col("dim") == F.col("to_dim"))
-                   & (F.col("to") == F.col("to_cell")))
-             .select("key", "id", "copies", "dim", "unit", F.least(home, away).alias("low"),
-                     F.greatest(home, away).alias("high"), (home <= away).alias("is_low")))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        same = rows["low"].iloc[0] == rows["high"].iloc[0]
-        rows = rows.sort_values(["is_low", "id"], ascending=[False, True])
-        ids, n = rows["id"].to_numpy(), int(rows["is_low"].sum())
-        unit = np.frombuffer(b"".join(rows["unit"]), float).reshape(len(rows), -1)
-        links, root = link_blocks(unit[:n], unit if same else unit[n:], same, cosine,
-                                  rows["copies"].to_numpy())
-        linked = links > 0
-        return pd.DataFrame({"key": rows["key"].to_numpy()[linked], "a": ids[linked],
-                             "b": ids[root[linked]], "links": links[linked]})
-
-    links = materialise(pairs.groupBy("dim", "low", "high").applyInPandas(
-        compare, "key string, a long, b long, links long"))
+    sizes = materialise(dealt.groupBy("dim", "cell").agg(
+        F.floor(F.count("id") / BLOCK).cast("int").alias("last")))
+    own = dealt.join(F.broadcast(sizes), ["dim", "cell"]).withColumn(
+        "block", F.pmod(F.xxhash64("key"), F.col("last") + 1).cast("int"))
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id")
+        dim, cell = int(rows["dim"].iloc[0]), int(rows["cell"].iloc[0])
+        vectors = b"".join(rows["vector"])
+        angle = angles(unit_rows(np.frombuffer(vectors, stored).reshape(len(rows), dim)))
+        near = (angle <= angle[:, [cell]] + reach).any(axis=0)
+        return pd.DataFrame({
+            "place": [{"dim": dim, "cell": cell, "block": int(rows["block"].iloc[0])}],
+            "near": [[f"{dim} {i}" for i in np.flatnonzero(near)]], "keys": [rows["key"].tolist()],
+            "ids": [rows["id"].tolist()], "copies": [rows["copies"].tolist()], "vectors": [vectors]})
+
+    packed = materialise(own.groupBy("dim", "cell", "block").applyInPandas(
+        pack, "place struct<dim: int, cell: int, block: int>, near array<string>, "
+              "keys array<string>, ids array<long>, copies array<long>, vectors binary"))
+
+    def name_of(side: str) -> Column:
+        return F.concat_ws(" ", f"{side}.place.dim", f"{side}.place.cell")
+
+    # Partitions of blocks are paired without a shuffle: each task reads its two from storage.
+    pairs = packed.alias("a").join(
+        packed.alias("b").hint("shuffle_replicate_nl"),
+        (F.col("a.place") <= F.col("b.place")) & F.array_contains("a.near", name_of("b"))
+        & F.array_contains("b.near", name_of("a"))).select(
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "ab"
+          for c in ("place", "keys", "ids", "copies", "vectors")])
+
+    def block_of(row: dict, side: str, other: str) -> tuple[np.ndarray, ...]:
+        # The vectors of one side that may be linked with the other side's cell.
+        place, cell = row[f"{side}_place"], row[f"{other}_place"]["cell"]
+        unit = unit_rows(np.frombuffer(row[f"{side}_vectors"], stored).reshape(-1, place["dim"]))
+        angle = angles(unit)
+        near = angle[:, cell] <= angle[:, place["cell"]] + reach
+        return unit[near], *[np.asarray(row[f"{side}_{c}"])[near] for c in ("keys", "ids", "copies")]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                same = row["a_place"] == row["b_place"]
+                left, *about = block_of(row, "a", "b")
+                right = left
+                if not same:
+                    right, *others = block_of(row, "b", "a")
+                    about = [np.concatenate(c) for c in zip(about, others)]
+                keys, ids, copies = about
+                links, root = link_blocks(left, right, same, cosine, copies)
+                linked = links > 0
+                yield pd.DataFrame({"key": keys[linked], "a": ids[linked], "b": ids[root[linked]],
+                                    "links": links[linked]})
+
+    links = materialise(pairs.mapInPandas(compare, "key string, a long, b long, links long"))
     n_links = links.groupBy("key").agg(F.sum("links").alias("links"))
     found = classes.select("key", "id", "copies").join(n_links, "key", "left").join(
         connected(links.select("a", "b")).withColumnRenamed("id", "a"), F.col("id") == F.col("a"),

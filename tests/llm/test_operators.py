@@ -171,6 +171,20 @@ def test_similar_vectors_match_all_pairs(spark, monkeypatch, block):
         i: (degree[i], root[i], root[i] == i) for i in root}
 
 
+def test_vectors_are_not_copied_for_the_blocks_they_meet(spark, monkeypatch):
+    plans = {}
+
+    def watched(df, store=vector_dedup.materialise):
+        plans[tuple(df.columns)] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df)
+
+    monkeypatch.setattr(vector_dedup, "BLOCK", 10)
+    monkeypatch.setattr(vector_dedup, "materialise", watched)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(3).normal(size=(60, 8)))]
+    vector_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, vector array<float>"))
+    assert "Exchange" not in plans["key", "a", "b", "links"]
+
+
 def test_url_verdicts(spark):
     urls = {
         None: ("", "", None, "allow"), "no scheme": ("", "", None, "allow"),
