@@ -161,26 +161,30 @@ def forecast_bad_date_quarantine(spark: SparkSession, data_dir: str) -> DataFram
 
 def merge_current(ws: Workspace, batch_silver: DataFrame, table: str = "forecast_current"
                   ) -> int:
-    """Merge a batch of silver forecasts into the current-forecast table.
+    """Merge a batch of silver forecasts, which is read twice, into the current-forecast table.
 
     The table is partitioned by valid day. Only the days the batch touches are read back
-    (a semi-join, so dynamic partition pruning skips the rest), joined to the reduced batch,
-    reduced again by the latest-run rule and rewritten; other days stay as they are. Re-applying a batch changes
-    nothing.
+    (a semi-join, so dynamic partition pruning skips the rest), put together with the batch,
+    reduced by the latest-run rule and rewritten; other days stay as they are. Re-applying a batch
+    changes nothing.
     """
     spark = ws.spark
     name = ws.table(table)
     valid_day = F.to_date("date")
-    fresh = FC.latest_per_key(batch_silver)
+    batch = batch_silver.select(*FC.CURRENT_COLUMNS)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        # Dealt by key first, rows are sorted once for the pick and not on both sides of a shuffle.
+        picked = FC.latest_per_key(FC.clustered(rows, *FC.FORECAST_KEY))
+        return picked.withColumn("valid_day", valid_day)
+
     if not spark.catalog.tableExists(name):
-        return replace_table(fresh.withColumn("valid_day", valid_day), name, ["valid_day"])
-    with staged(fresh) as batch:
-        days = batch.select(valid_day.alias("valid_day")).distinct()
-        touched = read_table(spark, name).join(days, "valid_day", "left_semi")
-        merged = FC.latest_per_key(touched.select(*FC.CURRENT_COLUMNS).unionByName(batch))
-        # The merged days are staged first: a table cannot be overwritten from a plan reading it.
-        with staged(merged.withColumn("valid_day", valid_day)) as rows:
-            return overwrite_partitions(rows, name, ["valid_day"])
+        return replace_table(latest(batch), name, ["valid_day"])
+    days = batch.select(valid_day.alias("valid_day")).distinct()
+    touched = read_table(spark, name).join(days, "valid_day", "left_semi")
+    # The merged days are staged first: a table cannot be overwritten from a plan reading it.
+    with staged(latest(touched.select(*FC.CURRENT_COLUMNS).unionByName(batch))) as rows:
+        return overwrite_partitions(rows, name, ["valid_day"])
 
 
 def run_time_ranges(silver: DataFrame, batches: int) -> list[tuple]:

@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from sediment.operators import forecasts as FC
+from sediment.plans import forecast_drops, forecasts
+from sediment.sinks import tables
+from sediment.sources.forecast_files import keep_listed, tag_forecast_rows
+from sediment.workspace import Workspace
 
 RUN = dt.datetime(2026, 1, 1, 10)
 
 
+def plan_of(df):
+    """The physical plan before it runs."""
+    return df.select("*")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_run_without_a_missing_hour_has_no_first_one(spark):
     rows = [(RUN + dt.timedelta(hours=h), code, RUN) for h in range(4)
             for code in ("full_h1", "gap_h1") if (h, code) != (2, "gap_h1")]
@@ -16,3 +26,24 @@ def test_run_without_a_missing_hour_has_no_first_one(spark):
                                          "run_time timestamp_ntz")
     found = {r.parameter_code: tuple(r)[2:] for r in FC.missing_hours(silver, 3).collect()}
     assert found == {"full_h1": (4, 0, None), "gap_h1": (3, 1, 2)}
+
+
+def test_merge_stores_rows_once_before_the_table(spark, monkeypatch):
+    stored = []
+
+    @contextmanager
+    def watched(df):
+        stored.append(df)
+        with tables.staged(df) as rows:
+            yield rows
+
+    monkeypatch.setattr(forecasts, "staged", watched)
+    ws = Workspace.create(spark, "merge")
+    for run, value in ((RUN, 1.0), (RUN + dt.timedelta(hours=1), 2.0), (RUN, 3.0)):
+        rows = [(1, None, value, run, "a_h1", run, RUN + dt.timedelta(hours=h)) for h in (5, 30)]
+        forecasts.merge_current(ws, spark.createDataFrame(
+            rows, "point_id long, point_type_id long, value double, landed_at timestamp, "
+                  "parameter_code string, run_time timestamp_ntz, date timestamp_ntz"))
+    current = tables.read_table(spark, ws.table("forecast_current"))
+    assert [r.value for r in current.collect()] == [2.0, 2.0]
+    assert len(stored) == 2
