@@ -67,11 +67,12 @@ def load_drop(ws: Workspace, rows: DataFrame, params: DataFrame) -> dict[str, in
             if old is not None:
                 changed = semi_join_small(old, files, ["run_day"])
                 newest = newest.unionByName(changed.join(files, "file_name", "left_anti"))
-            with staged(newest) as changed:
+            # Gathered by run day once, before the join makes the rows wide.
+            with staged(newest.hint("rebalance", "run_day")) as changed:
                 points = read_table(spark, ws.table(POINTS))
-                counts = {SILVER: overwrite_partitions(changed, silver, ["run_day"]),
+                counts = {SILVER: overwrite_partitions(changed, silver, ["run_day"], gathered=True),
                           GOLD: overwrite_partitions(FC.gold_denormalised(changed, points), gold,
-                                                     ["run_day"])}
+                                                     ["run_day"], gathered=True)}
     log.info("forecast drop row counts: %s", counts)
     return counts
 

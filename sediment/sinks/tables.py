@@ -70,16 +70,17 @@ def _log_write(name: str, df: DataFrame, obs: Observation) -> int:
     return rows
 
 
-def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> int:
+def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
+                  gathered: bool = False) -> int:
     """Create a Parquet table or replace its data and schema; returns the row count written.
 
     With ``partition_by`` the table gets identity partitions, and partitions absent from the
     new data disappear. Rows are clustered by the partition columns before writing (a
     ``REBALANCE`` hint, so adaptive execution splits a partition value that holds a large share
-    of the rows instead of sending it to one task).
+    of the rows instead of sending it to one task), unless they are ``gathered`` that way already.
     """
     partition_by = list(partition_by)
-    out = df.hint("rebalance", *partition_by) if partition_by else df
+    out = df.hint("rebalance", *partition_by) if partition_by and not gathered else df
     out, obs = _observed(out, f"replace:{name}")
     if in_catalog_plugin(df.sparkSession, name):
         v2 = out.writeTo(name).tableProperty("write.format.default", "parquet")
@@ -233,17 +234,21 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def overwrite_partitions(df: DataFrame, name: str, partition_by: Sequence[str]) -> int:
+def overwrite_partitions(df: DataFrame, name: str, partition_by: Sequence[str],
+                         gathered: bool = False) -> int:
     """Replace only the partitions present in ``df``; create the table if missing.
 
     Used by merges: a batch rewrites the partitions it touches and leaves the rest of the table
-    as it was. Each partition is replaced when the write job commits.
+    as it was. Each partition is replaced when the write job commits. Rows that are ``gathered`` by
+    partition already are not clustered again.
     """
     spark = df.sparkSession
     if not table_exists(spark, name):
-        return replace_table(df, name, partition_by)
+        return replace_table(df, name, partition_by, gathered)
     aligned = align_to_schema(df, spark.table(name).schema)
-    aligned, obs = _observed(aligned.hint("rebalance", *partition_by), f"merge:{name}")
+    if not gathered:
+        aligned = aligned.hint("rebalance", *partition_by)
+    aligned, obs = _observed(aligned, f"merge:{name}")
     if in_catalog_plugin(spark, name):
         aligned.writeTo(name).overwritePartitions()
         return _log_write(name, aligned, obs)

@@ -47,3 +47,16 @@ def test_merge_stores_rows_once_before_the_table(spark, monkeypatch):
     current = tables.read_table(spark, ws.table("forecast_current"))
     assert [r.value for r in current.collect()] == [2.0, 2.0]
     assert len(stored) == 2
+
+
+def test_drop_is_gathered_by_day_before_the_points_are_joined(spark, monkeypatch, sf001):
+    gathered = []
+
+    def watched(df, name, partition_by, **options):
+        gathered.append(options.get("gathered"))
+        assert "REBALANCE" not in df._jdf.queryExecution().optimizedPlan().toString().upper()
+        return tables.overwrite_partitions(df, name, partition_by, **options)
+
+    monkeypatch.setattr(forecast_drops, "overwrite_partitions", watched)
+    forecast_drops.forecast_daily_run(spark, sf001, drops=1)
+    assert gathered == [True, True]
