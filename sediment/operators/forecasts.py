@@ -31,6 +31,10 @@ SILVER_COLUMNS = ("point_id", "point_type_id", "value", "landed_at", "parameter_
 CURRENT_COLUMNS = ("point_id", "point_type_id", "parameter_code", "date", "value", "run_time",
                    "landed_at")
 
+#: Rows per task when exact copies are counted, and tasks at most: rows dealt to more than 200 are
+#: sorted in memory before they are written.
+DEALT_ROWS, DEALT_PARTS = 500_000, 200
+
 
 def valid_value(c: Column | str = "value") -> Column:
     """True when a value is neither null nor NaN."""
@@ -122,7 +126,11 @@ def bad_dates(rows: DataFrame) -> DataFrame:
 def duplicate_rows(rows: DataFrame) -> DataFrame:
     """Distinct rows landed two or more times as exact copies (null = null, NaN = NaN)."""
     cols = ["file_name", "point_id", "point_type_id", "Date", "value", "landed_at"]
-    return (rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    # Nearly all rows differ, so counting before they are dealt out would hold a whole input split
+    # in memory. The value is no part of the dealing, as equal numbers may differ in their bits.
+    parts = min(rows.count() // DEALT_ROWS + 1, DEALT_PARTS)
+    dealt = rows.repartition(parts, *[c for c in cols if c != "value"])
+    return (dealt.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 

@@ -28,6 +28,20 @@ def test_run_without_a_missing_hour_has_no_first_one(spark):
     assert found == {"full_h1": (4, 0, None), "gap_h1": (3, 1, 2)}
 
 
+def test_copies_are_counted_after_rows_are_dealt(spark):
+    landed = dt.datetime(2026, 1, 1, 11)
+    values = [0.0, -0.0, float("nan"), float("nan"), None, None, None, 1.5]
+    rows = [("20260101/a.csv", 1, None, "202601011100", v, landed) for v in values]
+    copies = FC.duplicate_rows(spark.createDataFrame(
+        rows, "file_name string, point_id long, point_type_id long, Date string, value double, "
+              "landed_at timestamp"))
+    assert sorted((str(r.value).lstrip("-"), r.copies) for r in copies.collect()) == [
+        ("0.0", 2), ("None", 3), ("nan", 2)]
+    plan = plan_of(copies)
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan.split("Exchange")[1]
+
+
 def test_merge_stores_rows_once_before_the_table(spark, monkeypatch):
     stored = []
 
