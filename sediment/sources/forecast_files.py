@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sediment.functions.temporal import parse_compact_minute
-from sediment.operators.joins import semi_join_small
+from sediment.operators.joins import broadcast_if_small
 from sediment.sources.csv import read_csv
 
 _STAMP = r"^[0-9]{12}$"
@@ -53,8 +53,11 @@ def tag_forecast_rows(df: DataFrame, file_column: str = "file_name") -> DataFram
 
 def keep_listed(df: DataFrame, parameters: DataFrame) -> DataFrame:
     """Rows whose ``parameter_code`` equals a listed code exactly (case matters)."""
-    codes = parameters.select("parameter_code").where(F.col("parameter_code").isNotNull())
-    return semi_join_small(df, codes, ["parameter_code"])
+    codes = parameters.select(F.col("parameter_code").alias("_listed_code")).where(
+        F.col("_listed_code").isNotNull()).distinct()
+    # A plain equality would add a null check on the code, which takes each name apart twice.
+    return df.join(broadcast_if_small(codes), F.col("parameter_code").eqNullSafe(
+        F.col("_listed_code")), "left_semi")
 
 
 def read_forecast_drop(spark: SparkSession, glob: str, schema, sep: str = ";",

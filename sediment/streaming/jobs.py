@@ -25,6 +25,7 @@ from sediment.operators.customers import clean_customers
 from sediment.operators.orders import order_totals, totals_by_customer
 from sediment.operators.runs import completion_events
 from sediment.plans.forecasts import merge_current
+from sediment.sinks.tables import staged
 from sediment.sources.forecast_files import parameter_code_of
 from sediment.streaming.common import upsert_by_key
 from sediment.workspace import Workspace
@@ -56,7 +57,9 @@ def start_forecast_current(ws: Workspace, rows: DataFrame, parameters: DataFrame
     file of an older run never replaces a newer run.
     """
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_current(ws, batch, table)
+        # Parsed once, though the merge reads it twice.
+        with staged(batch) as rows:
+            merge_current(ws, rows, table)
 
     return (silver_stream(rows, parameters).writeStream
             .option("checkpointLocation", _checkpoint(ws, table))

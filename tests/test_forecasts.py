@@ -63,6 +63,15 @@ def test_merge_stores_rows_once_before_the_table(spark, monkeypatch):
     assert len(stored) == 2
 
 
+def test_file_names_are_taken_apart_once(spark):
+    names = ["20260101/a.202601011000.x_h1.csv", "20260101/a.202601011000.y_h1.csv", "odd", None]
+    rows = spark.createDataFrame([(n,) for n in names], "file_name string")
+    listed = spark.createDataFrame([("x_h1",), ("x_h1",), (None,)], "parameter_code string")
+    kept = keep_listed(tag_forecast_rows(rows), listed)
+    assert [tuple(r) for r in kept.collect()] == [(names[0], "x_h1", RUN)]
+    assert plan_of(kept).count("split(") == 1
+
+
 def test_drop_is_gathered_by_day_before_the_points_are_joined(spark, monkeypatch, sf001):
     gathered = []
 
