@@ -438,6 +438,6 @@ def forecast_drop_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     land_csv_files(rows.select("file_name", *DROP_COLUMNS), ws.raw("forecasts"), "file_name",
                    sep=";", encoding="ISO-8859-1", keep_file_column=False)
     schema = rows.select(*DROP_COLUMNS).schema
-    drop = read_forecast_drop(spark, ws.raw("forecasts/*/*.csv"), schema)
+    drop = read_forecast_drop(spark, ws.raw("forecasts/*"), schema)
     listed = keep_listed(drop, parameters(spark, data_dir))
     return listed.select("file_name", *DROP_COLUMNS, "parameter_code", "run_time")

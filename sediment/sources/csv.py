@@ -131,11 +131,13 @@ def _land_named(rows: DataFrame, root: str, write: Callable[[DataFrameWriter, st
     spark = rows.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop_path = jvm.org.apache.hadoop.fs.Path  # looked up once: each step asks the JVM
     target_root = root.rstrip("/")
     staging = f"{target_root}/_staging-{uuid.uuid4().hex[:12]}"
     write(rows.write.partitionBy(_FILE_KEY), staging)
-    stage_path = jvm.org.apache.hadoop.fs.Path(staging)
+    stage_path = hadoop_path(staging)
     fs = stage_path.getFileSystem(conf)
+    folders = set()
 
     def move(status) -> int:
         # One landed file: the single part file of its staging folder, renamed into place.
@@ -149,8 +151,11 @@ def _land_named(rows: DataFrame, root: str, write: Callable[[DataFrameWriter, st
                  if s.getPath().getName().startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file for {relative!r}, found {len(parts)}")
-        target = jvm.org.apache.hadoop.fs.Path(f"{target_root}/{relative}")
-        fs.mkdirs(target.getParent())
+        target = hadoop_path(f"{target_root}/{relative}")
+        folder = relative.rpartition("/")[0]
+        if folder not in folders:
+            fs.mkdirs(target.getParent())
+            folders.add(folder)
         if not fs.rename(parts[0].getPath(), target):
             raise FileExistsError(f"could not land {target}: it exists or cannot be written")
         return 1

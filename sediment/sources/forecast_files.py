@@ -62,13 +62,20 @@ def keep_listed(df: DataFrame, parameters: DataFrame) -> DataFrame:
 
 def read_forecast_drop(spark: SparkSession, glob: str, schema, sep: str = ";",
                        encoding: str = "ISO-8859-1") -> DataFrame:
-    """Read landed forecast CSV files in one scan, tagging rows with ``file_name`` (relative to
-    the day folder), ``parameter_code`` and ``run_time``.
+    """Read the CSV files of landed day folders in one scan, tagging rows with ``file_name``
+    (relative to the day's parent folder), ``parameter_code`` and ``run_time``.
 
-    An explicit schema binds columns by position, so files whose value column is named after
-    their parameter load into one ``value`` column.
+    ``glob`` matches the day folders, which are quicker to list than their files one by one. An
+    explicit schema binds columns by position, so files whose value column is named after their
+    parameter load into one ``value`` column.
     """
-    df = read_csv(spark, glob, sep=sep, encoding=encoding, schema=schema)
-    day = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1)
-    named = df.withColumn("file_name", F.concat_ws("/", day, F.col("_metadata.file_name")))
-    return tag_forecast_rows(named)
+    path = F.col("_metadata.file_path")
+    rows = read_csv(spark, glob, sep=sep, encoding=encoding, schema=schema,
+                    pathGlobFilter="*.csv").withColumn("_path", path)
+    # Names are taken apart once per file, not per row. This listing comes after that of the rows,
+    # so it has all of their files, whatever lands meanwhile.
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(glob)
+    day = F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)
+    files = tag_forecast_rows(listing.select(
+        path.alias("_path"), F.concat_ws("/", day, F.col("_metadata.file_name")).alias("file_name")))
+    return rows.join(broadcast_if_small(files), "_path").drop("_path")

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from sediment.operators import forecasts as FC
 from sediment.plans import forecast_drops, forecasts
 from sediment.sinks import tables
-from sediment.sources.forecast_files import keep_listed, tag_forecast_rows
+from sediment.sources.forecast_files import keep_listed, read_forecast_drop, tag_forecast_rows
 from sediment.workspace import Workspace
 
 RUN = dt.datetime(2026, 1, 1, 10)
@@ -72,6 +72,27 @@ def test_file_names_are_taken_apart_once(spark):
     assert plan_of(kept).count("split(") == 1
 
 
+def test_day_folders_are_read_whole_and_names_taken_apart_per_file(spark, tmp_path):
+    for day, code in (("20260101", "rain"), ("20260101", "wind"), ("20260102", "rain")):
+        folder = tmp_path / day
+        folder.mkdir(exist_ok=True)
+        (folder / f"a.b.{day}1000.{code}.csv").write_text(f"id;{code}\n1;2.5\n2;\n")
+        (folder / "readme.txt").write_text("no forecast")
+    drop = read_forecast_drop(spark, f"{tmp_path}/*", "id long, value double")
+    run = {day: dt.datetime(2026, 1, day, 10) for day in (1, 2)}
+    tagged = drop.select("file_name", "id", "parameter_code", "run_time")
+    assert sorted(map(tuple, tagged.collect())) == [
+        ("20260101/a.b.202601011000.rain.csv", 1, "rain", run[1]),
+        ("20260101/a.b.202601011000.rain.csv", 2, "rain", run[1]),
+        ("20260101/a.b.202601011000.wind.csv", 1, "wind", run[1]),
+        ("20260101/a.b.202601011000.wind.csv", 2, "wind", run[1]),
+        ("20260102/a.b.202601021000.rain.csv", 1, "rain", run[2]),
+        ("20260102/a.b.202601021000.rain.csv", 2, "rain", run[2])]
+    # The plan shows the rows' side of the join first, down to the scan of the CSV files.
+    of_rows, of_files = drop._jdf.queryExecution().optimizedPlan().toString().split(" csv\n")
+    assert "regexp_extract" not in of_rows and "regexp_extract" in of_files
+
+
 def test_drop_is_gathered_by_day_before_the_points_are_joined(spark, monkeypatch, sf001):
     gathered = []
 
