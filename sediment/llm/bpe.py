@@ -120,7 +120,7 @@ def encode_documents(documents: DataFrame, tokenizer: str, leaf: int = LEAF,
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = encoder(tokenizer)
         for batch in batches:
-            ids = [codec.encode(t) for t in batch.pop("text")]
+            ids = codec.encode(batch.pop("text").tolist())
             yield result(pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": ids}))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,7 +136,7 @@ def encode_documents(documents: DataFrame, tokenizer: str, leaf: int = LEAF,
     def encode_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = encoder(tokenizer)
         for batch in batches:
-            ids = [codec.encode(t) for t in batch.pop("part")]
+            ids = codec.encode(batch.pop("part").tolist())
             yield batch.assign(ids=ids)
 
     def join(group: pd.DataFrame) -> pd.DataFrame:

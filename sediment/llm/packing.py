@@ -52,9 +52,9 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, length: int
         codec, end = encoder(tokenizer), struct.pack("<I", end_id)
         for batch in batches:
             rows = []
-            for doc_id, row, text in zip(batch["doc_id"].astype("Int64"), batch["row"],
-                                         batch["text"], strict=True):
-                ids = codec.encode(text) + end
+            for doc_id, row, ids in zip(batch["doc_id"].astype("Int64"), batch["row"],
+                                        codec.encode(batch["text"].tolist()), strict=True):
+                ids += end
                 for at in range(0, len(ids), 4 * length):
                     part = ids[at:at + 4 * length]
                     rows.append((doc_id, row, at // 4, len(part) // 4, len(ids) // 4,

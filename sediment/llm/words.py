@@ -1,8 +1,8 @@
 """Token ids of texts by way of the pieces between white space.
 
 A byte-pair tokenizer never merges across the start of a run of white space, so the ids of a text
-are those of its pieces in order. Texts repeat their words, and each task remembers the ids of
-the pieces it has met.
+are those of its pieces in order. Texts repeat their words, so the words of many texts are
+collected as Arrow columns and each different one is encoded once.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: White space with the text after it; a cut before white space is safe for every split pattern.
@@ -20,13 +22,11 @@ PIECE = re.compile(r"\s*\S+|\s+")
 UNSURE = re.compile("[\x1c-\x1f]")
 #: Marks after a letter are always a split of their own, so word and marks are looked up apart.
 MARKS = ".,;:!?#$%&*"
-#: Stands between words that are encoded in one call; no word of letters has its token.
-BETWEEN = "|"
-#: Bytes of words and ids that a task remembers in each of two generations, what Python adds to
-#: each word, and the longest word kept.
-REMEMBERED = 32 << 20
-OVERHEAD = 200
-LONGEST = 64
+#: How byte-level tokenizers write a space.
+SPACE = "\u0120"
+#: Characters of texts whose words are collected together, and words encoded in one call.
+TOGETHER = 32 << 20
+CALL = 1000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -46,16 +46,16 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.size = 0
         self.bytes_of: list[bytes] = []
-        self.marks: dict[str, bytes] = {"": b""}
-        self.between = np.frombuffer(self.encode_whole([BETWEEN])[0], "<u4")
+        # One token of each word tells where it ends, by a suffix, or else begins, by its space.
+        self.suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.edge = np.array([t is not None and (
+            t.endswith(self.suffix) if self.suffix else t.startswith(SPACE)) for t in tokens])
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, straight from the tokenizer."""
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def token_bytes(self, ids: np.ndarray) -> bytes:
@@ -66,60 +66,82 @@ class PieceEncoder:
             self.bytes_of = [bytes(map(codes.__getitem__, t)) for t in tokens]
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
 
-    def encode(self, text: str) -> bytes:
-        """Ids of ``text``, equal to those of :meth:`encode_whole`."""
-        first, *words = text.split(" ")
-        ids = list(map(self.known.get, words))
-        if None in ids:
-            new = {w for w, i in zip(words, ids, strict=True) if i is None}
-            if any(not w or w[0].isspace() for w in new):
-                # A space before more white space may belong to it: cut only before whole runs.
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, equal to those of :meth:`encode_whole`."""
+        out: list[bytes] = []
+        start = size = 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= TOGETHER or end == len(texts):
+                out += self.encode_together(texts[start:end])
+                start, size = end, 0
+        return out
+
+    def encode_together(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts whose words fit in memory at once."""
+        cut = [text.partition(" ") for text in texts]
+        firsts = self.encode_whole([first for first, _, _ in cut])
+        words = pc.split_pattern(pa.array([rest if space else None for _, space, rest in cut],
+                                          pa.string()), " ")
+        coded = words.flatten().dictionary_encode()
+        known, index = coded.dictionary, coded.indices
+        # A space before more white space may belong to it: cut such texts only before whole runs.
+        run = pc.or_(pc.equal(known, ""), pc.utf8_is_space(pc.utf8_slice_codeunits(known, 0, 1)))
+        runs = np.concatenate([[0], np.cumsum(run.take(index).to_numpy(zero_copy_only=False))])
+        _, places, data = self.encode_words(known).take(index).buffers()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(words), 0).to_numpy())
+        starts = np.concatenate([[0], ends[:-1]])
+        has_run = runs[ends] > runs[starts]
+        places = np.frombuffer(places, "i4") if len(index) else np.zeros(1, "i4")
+        data = memoryview(data or b"")
+        out = []
+        for text, first, a, b, slow in zip(texts, firsts, places[starts].tolist(),
+                                           places[ends].tolist(), has_run, strict=True):
+            if slow:
                 pieces = [text] if UNSURE.search(text) else PIECE.findall(text)
-                return b"".join(self.encode_whole(pieces))
-            found = {w: self.older[w] for w in new & self.older.keys()}
-            self.remember(found)
-            found |= self.encode_words(new - found.keys())
-            ids = [found[w] if i is None else i for w, i in zip(words, ids, strict=True)]
-        return self.encode_whole([first])[0] + b"".join(ids)
-
-    def encode_letters(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words of letters only with a space before them, from one call for all."""
-        text = "".join([f" {w}{BETWEEN}" for w in words])
-        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
-        ids = np.array(found.ids, "<u4")
-        ends = np.flatnonzero(ids == self.between[0])
-        if len(self.between) != 1 or len(ends) != len(words):
-            return dict(zip(words, self.encode_whole([f" {w}" for w in words]), strict=True))
-        data, ends = ids.tobytes(), (ends * 4).tolist()
-        starts = [0, *[end + 4 for end in ends]]
-        return {w: data[a:b] for w, a, b in zip(words, starts, ends)}
-
-    def encode_words(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of words with a space before them; short ones are remembered."""
-        stems = {w: w.rstrip(MARKS) for w in words}
-        mixed = [w for w, stem in stems.items() if not stem.isalpha()]
-        found = dict(zip(mixed, self.encode_whole([f" {w}" for w in mixed]), strict=True))
-        for word in mixed:
-            del stems[word]
-        found |= self.encode_letters([s for s in {*stems.values()} if s not in self.known])
-        for word, stem in stems.items():
-            if word not in found:
-                marks = word[len(stem):]
-                if marks not in self.marks:
-                    self.marks[marks] = self.encode_whole([marks])[0]
-                ids = found[stem] if stem in found else self.known[stem]
-                found[word] = ids + self.marks[marks]
-        self.remember(found)
-        return found
-
-    def remember(self, found: dict[str, bytes]) -> None:
-        """Keep the ids of short words; when too many are kept, those not met lately go."""
-        short = {w: i for w, i in found.items() if len(w) <= LONGEST}
-        self.known |= short
-        self.size += sum(map(len, short)) + sum(map(len, short.values())) + OVERHEAD * len(short)
-        if self.size > REMEMBERED:
-            self.older, self.known, self.size = self.known, {}, 0
-            self.marks = {"": b""}
+                out.append(b"".join(self.encode_whole(pieces)))
+            else:
+                out.append(first + data[a:b])
+        return out
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """Ids of words with a space before them."""
+        stems = pc.utf8_rtrim(words, characters=MARKS)
+        # In lower case this letter ends in a dot of its own, which joins the marks after it.
+        plain = pc.and_not(pc.utf8_is_alpha(stems), pc.ends_with(stems, "\u0130"))
+        letters = stems.filter(plain).dictionary_encode()
+        marks = pc.extract_regex(words.filter(plain), f"(?P<marks>[{re.escape(MARKS)}]*)$")
+        marks = marks.field("marks").dictionary_encode()
+        mark_ids = pa.array(self.encode_whole(marks.dictionary.to_pylist()), pa.binary())
+        mixed = [f" {w}" for w in words.filter(pc.invert(plain)).to_pylist()]
+        ids = pa.concat_arrays([
+            pc.binary_join_element_wise(
+                self.encode_letters(letters.dictionary.to_pylist()).take(letters.indices),
+                mark_ids.take(marks.indices), pa.scalar(b"", pa.binary())),
+            pa.array(self.encode_whole(mixed), pa.binary())])
+        # Plain words come first in ``ids``, then the others, each in their order.
+        is_mixed = ~plain.to_numpy(zero_copy_only=False)
+        return ids.take(pa.array(np.argsort(np.argsort(is_mixed, kind="stable"))))
+
+    def encode_letters(self, words: list[str]) -> pa.Array:
+        """Ids of words of letters only with a space before them, from one call for many."""
+        data, sizes = [], [np.zeros(1, "i8")]
+        for at in range(0, len(words), CALL):
+            some = [f" {w}" for w in words[at:at + CALL]]
+            [found] = self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            edges = np.flatnonzero(self.edge[ids])
+            if len(edges) == len(some):
+                sizes.append(np.diff(edges, prepend=-1) if self.suffix
+                             else np.diff(edges, append=len(ids)))
+                data.append(ids.tobytes())
+            else:
+                whole = self.encode_whole(some)
+                sizes.append(np.array([len(i) // 4 for i in whole]))
+                data += whole
+        ends = (np.cumsum(np.concatenate(sizes)) * 4).astype("i4")
+        return pa.Array.from_buffers(pa.binary(), len(words), [
+            None, pa.py_buffer(ends), pa.py_buffer(b"".join(data))])
 
 
 @lru_cache(maxsize=2)
