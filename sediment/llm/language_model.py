@@ -8,13 +8,13 @@ their weights are averaged after every round, and each text is read in one of th
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,8 @@ COUNTED = 200_000
 ROUNDS, COPIES = 5, 1024
 #: Parts in which weights are averaged.
 PARTS = 16
-#: Distinct words that a task counts before it passes them on.
-HELD = 300_000
+#: Texts whose words are looked up together.
+TOGETHER = 2000
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class Model:
     """A trained network with the words it was made from.
 
     ``counts`` (word, c) is a stored table of all words; the empty word is the end of a text.
-    ``words`` has the most frequent ones in order, ``often`` their counts.
+    ``words`` has that one and then the most frequent ones in order, ``often`` the counts of those.
     """
 
     counts: DataFrame
@@ -59,27 +59,36 @@ class Model:
         return self.tokens - self.ends - int(self.often[:self.named].sum())
 
 
-def words_of(text: str) -> list[bytes]:
-    """Words between white space, with ``A-Z`` in lower case."""
-    return text.encode().lower().split()
+def words_of(texts: pa.Array) -> pa.ListArray:
+    """Words of each text between white space, ``A-Z`` in lower case; the empty one ends it."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(texts, "", " "))
+    return pc.ascii_split_whitespace(texts).cast(pa.list_(pa.binary()))
 
 
 def count_words(documents: DataFrame) -> DataFrame:
     """(word, c) for all words of ``documents`` (text), the empty one for the ends of texts."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[bytes] = Counter()
-        rows = lambda: pd.DataFrame({"word": [*counts], "c": [*counts.values()]})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch["text"]:
-                counts.update(words_of(text))
-                if len(counts) > HELD:
-                    yield rows()
-                    counts.clear()
-            counts[b""] += len(batch)
-        yield rows()
+            words, counts = words_of(batch["text"]).flatten().value_counts().flatten()
+            yield pa.RecordBatch.from_arrays([words, counts], ["word", "c"])
 
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(count, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
+    return texts.mapInArrow(count, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
+
+
+def _looked_up(batch: pa.RecordBatch, words: pa.Array) -> Iterator[tuple[pa.ListArray, np.ndarray]]:
+    """Words of some texts after others, with their places in ``words``, or -1."""
+    for start in range(0, len(batch), TOGETHER):
+        found = words_of(batch["text"].slice(start, TOGETHER))
+        yield found, pc.fill_null(pc.index_in(found.flatten(), words), -1).to_numpy()
+
+
+def _network_ids(places: np.ndarray, named: int) -> np.ndarray:
+    """Ids in the network of words at ``places``, where the end of a text is first."""
+    ids = places + (places > 0)
+    ids[(places < 0) | (places > named)] = recurrent.RARE
+    return ids
 
 
 def frequent_words(counts: DataFrame, most: int) -> pd.DataFrame:
@@ -107,7 +116,8 @@ def fit(documents: DataFrame, rounds: int = ROUNDS) -> Model:
     tokens, distinct, ends = counts.agg(
         number("c"), F.count("*"), number(F.when(is_end, F.col("c")))).first()
     top = frequent_words(counts.where(~is_end), COUNTED)
-    words = documents.sparkSession.sparkContext.broadcast([bytes(w) for w in top["word"]])
+    words = documents.sparkSession.sparkContext.broadcast(
+        pa.array([b"", *map(bytes, top["word"])], pa.binary()))
     model = Model(counts, tokens, distinct, ends, words, top["c"].to_numpy("int64"), {})
     weights = recurrent.start_weights(
         np.concatenate([[ends, model.rare], model.often[:model.named]]))
@@ -122,23 +132,16 @@ def fit(documents: DataFrame, rounds: int = ROUNDS) -> Model:
 def _train(texts: DataFrame, words: Broadcast, named: int, weights: recurrent.Weights
            ) -> recurrent.Weights:
     """The average of the networks that tasks make from ``weights`` with the texts they read."""
-    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = dict(zip(words.value[:named], range(2, named + 2)))
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = words.value[:named + 1]
         own = {name: w.copy() for name, w in weights.items()}
-
-        def streams() -> Iterator[np.ndarray]:
-            for batch in batches:
-                for text in batch["text"]:
-                    found = words_of(text)
-                    ids = np.full(len(found) + 1, recurrent.END)
-                    ids[:-1] = [*map(numbers.get, found, repeat(recurrent.RARE))]
-                    yield ids
-
-        read = recurrent.learn(own, streams())
+        read = recurrent.learn(own, (_network_ids(places, named) for batch in batches
+                                     for _, places in _looked_up(batch, known)))
         parts = np.array_split(recurrent.to_vector(own), PARTS)
         if read:
-            yield pd.DataFrame({"part": range(PARTS), "read": float(read),
-                                "weights": [p.tobytes() for p in parts]})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(PARTS), pa.int32()), pa.array([float(read)] * PARTS),
+                 pa.array([p.tobytes() for p in parts])], ["part", "read", "weights"])
 
     def average(rows: pd.DataFrame) -> pd.DataFrame:
         made = np.stack([np.frombuffer(w, "f4") for w in rows["weights"]])
@@ -146,7 +149,7 @@ def _train(texts: DataFrame, words: Broadcast, named: int, weights: recurrent.We
         return pd.DataFrame({"part": rows["part"][:1], "weights": [mean.tobytes()]})
 
     parts = (texts.select("text").coalesce(COPIES)
-             .mapInPandas(train, "part int, read double, weights binary")
+             .mapInArrow(train, "part int, read double, weights binary")
              .groupBy("part").applyInPandas(average, "part int, weights binary"))
     found = {r["part"]: np.frombuffer(r["weights"], "f4") for r in parts.collect()}
     if not found:
@@ -165,31 +168,40 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     # Every count is taken one higher, and one unknown word is allowed for.
     whole = np.log10(model.tokens + model.distinct + 1)
     others = np.log10(model.rare + max(model.distinct - 1 - named, 0) + 1)
-    end = np.log10(model.ends + 1) - whole
+    logs = np.log10(np.concatenate([[model.ends], often, [0]]) + 1)
 
-    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = dict(zip(words.value, range(len(often))))
-        logs = np.log10(often + 1)
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, rows = [], []
-            for text in batch["text"]:
-                found = words_of(text)
-                ranks = np.array([*map(numbers.get, found, repeat(-1))], int)
-                seen, rare = ranks >= 0, (ranks < 0) | (ranks >= named)
-                rows.append((len(found) + 1, seen.sum() + 1,
-                             logs[ranks[seen]].sum() - len(found) * whole + end,
-                             logs[ranks[seen & rare]].sum() - rare.sum() * others,
-                             [found[i] for i in np.flatnonzero(~seen)]))
-                texts.append(np.append(np.where(rare, recurrent.RARE, ranks + 2), recurrent.END))
-            out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score", "rest"])
-            out["score"] += recurrent.text_scores(weights, texts)
-            yield out.assign(row=batch["row"], doc_id=batch["doc_id"].astype("Int64"))
+            texts, parts = [], []
+            for found, places in _looked_up(batch, words.value):
+                sizes = found.value_lengths().to_numpy()
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                total = lambda values: np.bincount(text, values, len(sizes))
+                ids = _network_ids(places, named).astype("u2")
+                texts += np.split(ids, np.cumsum(sizes)[:-1])
+                # The last one, for words that are not there, is 0.
+                log, new, rare = logs[places], places < 0, ids == recurrent.RARE
+                unknown = total(new).astype("i8")
+                rest = pa.ListArray.from_arrays(
+                    pa.array(np.cumsum([0, *unknown]), pa.int32()), found.flatten().filter(pa.array(new)))
+                parts.append(pa.RecordBatch.from_pydict({
+                    "n_tokens": sizes.astype("i8"), "n_known": sizes - unknown,
+                    "base_score": total(log) - sizes * whole,
+                    "score": total(log * rare) - total(rare) * others, "rest": rest}))
+            scores = recurrent.text_scores(weights, texts)
+            for i, part in enumerate(parts):
+                start = i * TOGETHER
+                score = pc.add(part["score"], pa.array(scores[start:start + len(part)]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["row"].slice(start, len(part)), batch["doc_id"].slice(start, len(part)),
+                     part["n_tokens"], part["n_known"], part["base_score"], score, part["rest"]],
+                    ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rest"])
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"),
                             F.col("doc_id").cast("long").alias("doc_id"),
                             F.coalesce("text", F.lit("")).alias("text"))
     # Stored, so that row numbers stay the same.
-    rated = materialise(rows.mapInPandas(
+    rated = materialise(rows.mapInArrow(
         rate, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, "
         "rest array<binary>"))
     seldom = model.counts.where(F.octet_length("word") > 0)

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sediment.llm import language_model, queries, recurrent
@@ -79,3 +80,30 @@ def test_learning_follows_the_slope():
         slope = (slopes[0] - slopes[1]) / 2e-4
         step = (wide[name][place] - moved[name][place]) * np.sqrt(1e9) / recurrent.RATE
         assert step * np.sqrt(ids.size) == pytest.approx(slope, rel=0.02, abs=1e-4)
+
+
+def test_choices_of_a_long_text_are_scored_together(monkeypatch):
+    sizes, plain = [], recurrent._log_odds
+    monkeypatch.setattr(recurrent, "_log_odds", lambda weights, states, ids: (
+        sizes.append(len(ids)) or plain(weights, states, ids)))
+    weights = recurrent.start_weights(np.arange(500)[::-1] + 1)
+    long = np.append(np.random.default_rng(2).integers(1, 500, 4000), recurrent.END)
+    assert recurrent.text_scores(weights, [long, long[-3:]])[0] < 0
+    assert sizes == [4004]
+
+
+def test_exponentials_are_close():
+    """Where scores of a trained network lie, and far outside for gates."""
+    random = np.random.default_rng(3)
+    states, weights = random.uniform(-1, 1, (500, recurrent.STATE)), random.normal(0, 0.4, (recurrent.STATE, 64))
+    flat = np.column_stack([states, np.ones(500)])
+    found = recurrent._raised(flat, recurrent._layers(weights)) / 1.5 ** 2 ** recurrent.SQUARED
+    assert found == pytest.approx(np.exp(states @ weights), rel=2e-5)
+    x = np.array([-50, -20, -3, 0, 0.5, 8, 50, 1000], "f4")
+    assert recurrent._sigmoid(x) == pytest.approx(1 / (1 + np.exp(-x.astype("f8"))), abs=2e-6)
+
+
+def test_words_end_with_an_empty_one():
+    texts = ["  A b\tc\x0b d\n", "", " \n", "É x", "\x1c a B"]
+    assert language_model.words_of(pa.array(texts)).to_pylist() == [
+        [*text.encode().lower().split(), b""] for text in texts]
